@@ -8,8 +8,12 @@ from wattline.functions.measures import (
     period_month,
     digits_to_int,
     round_half_up,
+    kwh,
+    exact_percent,
+    ratio_percent,
     band_label,
     BAND_LABELS,
+    BAND_BOUNDS,
 )
 
 __all__ = [
@@ -22,6 +26,10 @@ __all__ = [
     "period_month",
     "digits_to_int",
     "round_half_up",
+    "kwh",
+    "exact_percent",
+    "ratio_percent",
     "band_label",
     "BAND_LABELS",
+    "BAND_BOUNDS",
 ]

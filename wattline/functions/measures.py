@@ -2,32 +2,26 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII white space and control characters around a measure token.
-_MEASURE_PADDING = r"\A[\x{00}-\x{20}\x{7F}]+|[\x{00}-\x{20}\x{7F}]+\z"
-# A plain decimal numeral: optional sign, digits with optional fraction, optional exponent.
-_DECIMAL_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITY = r"(?i)^[+-]?(inf|infinity)$"
-_NAN = r"(?i)^[+-]?nan$"
+# ASCII control characters, space and DEL: the padding removed around a measure token.
+_ASCII_PADDING = "".join(chr(c) for c in range(0x00, 0x21)) + "\x7f"
 
 
 def lenient_double(token: Column) -> Column:
     """Parse one measure token into a double, or NULL when it is not a number.
 
-    Accepts a decimal numeral or NaN / inf / Infinity in any case, after removing
-    surrounding ASCII white space and control characters.  Empty, missing (NULL) and
-    any other text give NULL, so a malformed line never fails the job.
+    Surrounding ASCII white space and control characters are removed, then the text is
+    cast leniently: a decimal numeral (sign, fraction, exponent) or NaN / inf / Infinity
+    in any case gives its double; empty, missing (NULL) and other text give NULL, so a
+    malformed line never fails the job.  Both steps are JVM built-ins inside code
+    generation; no regular expression runs per token.
     """
-    text = F.regexp_replace(token, _MEASURE_PADDING, "")
-    return (
-        F.when(text.rlike(_DECIMAL_NUMERAL) | text.rlike(_INFINITY), text.try_cast("double"))
-        .when(text.rlike(_NAN), F.lit(float("nan")))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    return F.btrim(token, F.lit(_ASCII_PADDING)).try_cast("double")
 
 
 def left_to_right_sum(columns: list[str]) -> Column:
@@ -46,8 +40,8 @@ def period_month(periodo: Column) -> Column:
 
 
 def digits_to_int(text: Column) -> Column:
-    """An all-digit key as an integer; NULL for empty or non-digit text."""
-    return F.when(text.rlike(r"^[0-9]{1,9}$"), text.cast("int")).otherwise(F.lit(None).cast("int"))
+    """A partition key as an integer: optional sign and ASCII digits; NULL otherwise ('09' is 9)."""
+    return F.when(text.rlike(r"\A[+-]?[0-9]{1,9}\z"), text.cast("int")).otherwise(F.lit(None).cast("int"))
 
 
 def round_half_up(col: Column, places: int) -> Column:
@@ -55,10 +49,36 @@ def round_half_up(col: Column, places: int) -> Column:
 
     Spark's ``round`` on doubles goes through the shortest decimal representation, so
     this is the built-in, kept in one place so that every report rounds the same way.
+    NaN stays NaN and NULL stays NULL.
     """
     return F.round(col, places)
 
 
+def kwh(total_wh: Column) -> Column:
+    """A sum of Wh as kWh, rounded to 2 places after the division."""
+    return round_half_up(total_wh / 1000, 2)
+
+
+def exact_percent(part: Column, whole: Column) -> Column:
+    """part * 100 / whole for non-negative counts, rounded half up to 1 decimal exactly.
+
+    Integer arithmetic avoids any intermediate rounding: round(1000 * part / whole) is
+    floor((2000 * part + whole) / (2 * whole)).  The result is a DECIMAL(26,1), the type
+    the share columns have always had; NULL when ``whole`` is 0 or NULL.
+    """
+    numerator = part.cast("long") * 2000 + whole.cast("long")
+    divisor = whole.cast("long") * 2
+    # (n - n mod d) / d is an exact integer quotient, so the double division cannot round.
+    tenths = ((numerator - F.pmod(numerator, divisor)) / divisor).cast("long")
+    percent = (tenths.cast("decimal(25,0)") * F.lit(Decimal("0.1"))).cast("decimal(26,1)")
+    return F.when(whole > 0, percent)
+
+
+def ratio_percent(numerator: Column, denominator: Column, places: int) -> Column:
+    """numerator * 100 / denominator rounded; NULL when the denominator is 0 or NULL, NaN propagates."""
+    return round_half_up(F.when(denominator != 0, numerator * 100 / denominator), places)
+
+
 # Daily consumption bands; labels 1 and 3 carry two spaces before the bracket.
 BAND_LABELS = (
     "0. Sin consumo",
