@@ -40,8 +40,6 @@ from wattline.schema import (
     YEAR,
 )
 
-ACT = F.col(ACTIVE_TOTAL)
-REA = F.col(REACTIVE_TOTAL)
 PERIOD = [YEAR, MONTH]
 
 
@@ -61,8 +59,8 @@ def sample_readings(readings: DataFrame, n: int = 15, order_by: list[str] | None
         "tarifa",
         "provincia",
         "municipio",
-        round_half_up(ACT, 2).alias("consumo_activo_wh"),
-        round_half_up(REA, 2).alias("consumo_reactivo_varh"),
+        round_half_up(F.col(ACTIVE_TOTAL), 2).alias("consumo_activo_wh"),
+        round_half_up(F.col(REACTIVE_TOTAL), 2).alias("consumo_reactivo_varh"),
         YEAR,
         MONTH,
     )
@@ -73,7 +71,7 @@ def sample_readings(readings: DataFrame, n: int = 15, order_by: list[str] | None
 
 def monthly_consumption(readings: DataFrame) -> DataFrame:
     """Per (anyo, mes): rows, mean daily active Wh and total kWh, ordered by month."""
-    agg = readings.groupBy(*PERIOD).agg(_rows().alias("num_contadores"), F.avg(ACT).alias("m"), F.sum(ACT).alias("s"))
+    agg = readings.groupBy(*PERIOD).agg(_rows().alias("num_contadores"), F.avg(F.col(ACTIVE_TOTAL)).alias("m"), F.sum(F.col(ACTIVE_TOTAL)).alias("s"))
     return agg.select(
         *PERIOD,
         "num_contadores",
@@ -84,7 +82,7 @@ def monthly_consumption(readings: DataFrame) -> DataFrame:
 
 def yearly_consumption(readings: DataFrame) -> DataFrame:
     """Per anyo: rows, mean daily active Wh and total kWh, computed from the rows."""
-    agg = readings.groupBy(YEAR).agg(_rows().alias("num_registros"), F.avg(ACT).alias("m"), F.sum(ACT).alias("s"))
+    agg = readings.groupBy(YEAR).agg(_rows().alias("num_registros"), F.avg(F.col(ACTIVE_TOTAL)).alias("m"), F.sum(F.col(ACTIVE_TOTAL)).alias("s"))
     return agg.select(
         YEAR,
         "num_registros",
@@ -94,7 +92,7 @@ def yearly_consumption(readings: DataFrame) -> DataFrame:
 
 
 def _group_consumption(readings: DataFrame, keys: list[str], mean_name: str = "consumo_medio_wh") -> DataFrame:
-    agg = readings.groupBy(*keys).agg(_rows().alias("num_registros"), F.avg(ACT).alias("m"), F.sum(ACT).alias("s"))
+    agg = readings.groupBy(*keys).agg(_rows().alias("num_registros"), F.avg(F.col(ACTIVE_TOTAL)).alias("m"), F.sum(F.col(ACTIVE_TOTAL)).alias("s"))
     return agg.select(
         *keys,
         "num_registros",
@@ -164,7 +162,7 @@ def top_provinces(readings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _meter_consumption(readings: DataFrame) -> DataFrame:
-    agg = readings.groupBy(*METER_GROUP).agg(_rows().alias("meses_con_datos"), F.avg(ACT).alias("m"), F.sum(ACT).alias("s"))
+    agg = readings.groupBy(*METER_GROUP).agg(_rows().alias("meses_con_datos"), F.avg(F.col(ACTIVE_TOTAL)).alias("m"), F.sum(F.col(ACTIVE_TOTAL)).alias("s"))
     return agg.select(
         *METER_GROUP,
         "meses_con_datos",
@@ -298,7 +296,7 @@ def tariff_hourly_peak_valley(readings: DataFrame) -> DataFrame:
 
 
 def _ratio(readings: DataFrame, keys: list[str]) -> DataFrame:
-    agg = readings.groupBy(*keys).agg(F.avg(ACT).alias("a1"), F.avg(REA).alias("a2"))
+    agg = readings.groupBy(*keys).agg(F.avg(F.col(ACTIVE_TOTAL)).alias("a1"), F.avg(F.col(REACTIVE_TOTAL)).alias("a2"))
     return agg.select(
         *keys,
         round_half_up(F.col("a1"), 2).alias("activo_medio_wh"),
@@ -332,7 +330,7 @@ def inactive_meters(readings: DataFrame, k: int = 10) -> DataFrame:
 
     The zero test is pushed into the Parquet scan.  One zero reading qualifies a group.
     """
-    zero = readings.where(ACT == 0)
+    zero = readings.where(F.col(ACTIVE_TOTAL) == 0)
     counts = zero.groupBy(*METER_GROUP).agg(_rows().alias("registros_sin_consumo"))
     return counts.orderBy(F.desc("registros_sin_consumo"), *METER_GROUP).limit(k)
 
@@ -343,7 +341,7 @@ def monthly_inactive_rows(readings: DataFrame) -> DataFrame:
     Distinct meters are counted in two grouped steps, (month, cups) then month, so no
     group of meter ids is ever held in one place.
     """
-    zero = readings.where(ACT == 0)
+    zero = readings.where(F.col(ACTIVE_TOTAL) == 0)
     per_meter = zero.groupBy(*PERIOD, "cups").agg(_rows().alias("n"))
     out = per_meter.groupBy(*PERIOD).agg(
         F.sum("n").cast("long").alias("registros_sin_consumo"), F.count("cups").alias("meters")
@@ -352,7 +350,7 @@ def monthly_inactive_rows(readings: DataFrame) -> DataFrame:
 
 
 def _bands(readings: DataFrame, bounds: tuple[float, float, float]) -> DataFrame:
-    return readings.withColumn("tramo", band_label(ACT, bounds))
+    return readings.withColumn("tramo", band_label(F.col(ACTIVE_TOTAL), bounds))
 
 
 def band_classifier(readings: DataFrame, bounds: tuple[float, float, float] = BAND_BOUNDS) -> DataFrame:
@@ -396,7 +394,7 @@ def province_consumption_share(readings: DataFrame) -> DataFrame:
     The table-wide totals come from a window over the per-province rows (a few dozen),
     not from a second scan or a join.
     """
-    agg = readings.groupBy("provincia").agg(_rows().alias("num_registros"), F.sum(ACT).alias("s"))
+    agg = readings.groupBy("provincia").agg(_rows().alias("num_registros"), F.sum(F.col(ACTIVE_TOTAL)).alias("s"))
     everything = Window.partitionBy()
     all_rows = F.sum("num_registros").over(everything)
     all_energy = F.sum("s").over(everything)
@@ -412,7 +410,7 @@ def province_consumption_share(readings: DataFrame) -> DataFrame:
 
 def tariff_monthly_share(readings: DataFrame) -> DataFrame:
     """Each tariff's share of its month's readings and active energy."""
-    agg = readings.groupBy(*PERIOD, "tarifa").agg(_rows().alias("num_registros"), F.sum(ACT).alias("s"))
+    agg = readings.groupBy(*PERIOD, "tarifa").agg(_rows().alias("num_registros"), F.sum(F.col(ACTIVE_TOTAL)).alias("s"))
     month = Window.partitionBy(*PERIOD)
     out = agg.select(
         *PERIOD,
@@ -427,7 +425,7 @@ def tariff_monthly_share(readings: DataFrame) -> DataFrame:
 def meter_monthly_consumption(readings: DataFrame) -> DataFrame:
     """Per (cups, anyo, mes): readings and the unrounded sums of daily active and reactive energy."""
     return readings.groupBy("cups", *PERIOD).agg(
-        _rows().alias("readings"), F.sum(ACT).alias("activo_wh"), F.sum(REA).alias("reactivo_varh")
+        _rows().alias("readings"), F.sum(F.col(ACTIVE_TOTAL)).alias("activo_wh"), F.sum(F.col(REACTIVE_TOTAL)).alias("reactivo_varh")
     )
 
 
@@ -460,9 +458,9 @@ def approx_consumption_quantiles(readings: DataFrame, accuracy: int = 10000) ->
     Only totals that are neither NULL nor NaN count.  ``percentile_approx`` keeps a
     bounded quantile summary per partial aggregate (rank error about 1 / accuracy).
     """
-    valid = readings.where(ACT.isNotNull() & ~F.isnan(ACT))
+    valid = readings.where(F.col(ACTIVE_TOTAL).isNotNull() & ~F.isnan(F.col(ACTIVE_TOTAL)))
     agg = valid.groupBy("tarifa").agg(
-        _rows().alias("rows"), F.percentile_approx(ACT, [0.5, 0.9, 0.99], accuracy).alias("q")
+        _rows().alias("rows"), F.percentile_approx(F.col(ACTIVE_TOTAL), [0.5, 0.9, 0.99], accuracy).alias("q")
     )
     return agg.select(
         "tarifa", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
@@ -473,9 +471,9 @@ def incomplete_readings(readings: DataFrame) -> DataFrame:
     """Per month: rows, rows with a NULL active or reactive total, rows with a NaN active total."""
     out = readings.groupBy(*PERIOD).agg(
         _rows().alias("rows"),
-        F.count_if(ACT.isNull()).alias("null_active"),
-        F.count_if(REA.isNull()).alias("null_reactive"),
-        F.count_if(F.isnan(ACT)).alias("nan_active"),
+        F.count_if(F.col(ACTIVE_TOTAL).isNull()).alias("null_active"),
+        F.count_if(F.col(REACTIVE_TOTAL).isNull()).alias("null_reactive"),
+        F.count_if(F.isnan(F.col(ACTIVE_TOTAL))).alias("nan_active"),
     )
     return out.orderBy(*PERIOD)
 
@@ -484,9 +482,9 @@ def meter_activity(readings: DataFrame) -> DataFrame:
     """Per meter group: rows, zero rows, rows with a NULL total and total kWh."""
     agg = readings.groupBy(*METER_GROUP).agg(
         _rows().alias("rows"),
-        F.count_if(ACT == 0).alias("zero_rows"),
-        F.count_if(ACT.isNull()).alias("null_rows"),
-        F.sum(ACT).alias("s"),
+        F.count_if(F.col(ACTIVE_TOTAL) == 0).alias("zero_rows"),
+        F.count_if(F.col(ACTIVE_TOTAL).isNull()).alias("null_rows"),
+        F.sum(F.col(ACTIVE_TOTAL)).alias("s"),
     )
     return agg.select(*METER_GROUP, "rows", "zero_rows", "null_rows", kwh(F.col("s")).alias("consumo_total_kwh"))
 
@@ -497,7 +495,7 @@ def always_inactive_meters(readings: DataFrame) -> DataFrame:
     Grouped first by (cups, periodo) so that the distinct month count needs no second
     distinct aggregate; a NULL or NaN total disqualifies the meter.
     """
-    zero = F.coalesce(ACT == 0, F.lit(False))
+    zero = F.coalesce(F.col(ACTIVE_TOTAL) == 0, F.lit(False))
     per_month = (
         readings.where(F.col("cups").isNotNull())
         .groupBy("cups", "periodo")

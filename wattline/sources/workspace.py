@@ -8,18 +8,26 @@ checkpoint always start as a pair.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; raises when the session names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's ``spark.checkpoint.dir``.
+
+    Where the session names none and runs in local mode (a single machine, as in
+    tests), a new folder is made and set as the checkpoint folder.  On a cluster an
+    unset folder is an error: a machine-local folder would not be shared.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: jobs that write need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: jobs that write need a shared folder")
+        root = tempfile.mkdtemp(prefix="wattline-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
