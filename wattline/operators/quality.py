@@ -2,32 +2,47 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.operators.readings import parse_readings
-from wattline.schema import ACTIVE_HOURS, LINE_FIELDS, REACTIVE_HOURS
+from wattline.functions.measures import lenient_double
+from wattline.schema import ACTIVE_FIRST_TOKEN, ACTIVE_HOURS, LINE_FIELDS, REACTIVE_FIRST_TOKEN, REACTIVE_HOURS
 
 _VALID_PERIOD = r"\A[0-9]{4}(0[1-9]|1[0-2])\z"
+_MEASURES = len(ACTIVE_HOURS) + len(REACTIVE_HOURS)
 
 
 def malformed_lines(lines: DataFrame, value: str = "value", key: str = "line_no") -> DataFrame:
     """Cleaned lines with a fault and the first reason that applies.
 
-    ``fields`` counts the comma-separated tokens; ``bad_measures`` counts the hourly
-    measures that parse to NULL (NaN is a number here).  Reasons, in order:
-    ``field_count`` (not 55 fields), ``bad_measure``, ``bad_periodo`` (not six ASCII
-    digits with a month 01-12).  Lines without a fault are not listed.
+    ``fields`` counts the comma-separated tokens; ``bad_measures`` counts the 48 hourly
+    measures that ``parse_readings`` would leave NULL - a missing token or one that is
+    not a number (NaN is a number here).  Reasons, in order: ``field_count`` (not 55
+    fields), ``bad_measure``, ``bad_periodo`` (not six ASCII digits with a month 01-12).
+    Lines without a fault are not listed.
+
+    Each fault is one expression over the token array.  Spark pushes the fault filter
+    below the projection that splits the line, substituting the split into the filter,
+    so the filter must mention the tokens a few times, not once per measure: the
+    measures are tested inside one array ``filter`` instead of as 48 columns.
     """
-    counted = lines.withColumn("fields", F.size(F.split(F.col(value), ",", -1)))
-    parsed = parse_readings(counted, value, keep=(key, "fields"))
-    nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in ACTIVE_HOURS + REACTIVE_HOURS])
+    tokenised = lines.select(key, F.split(F.col(value), ",", -1).alias("_tokens"))
+    tokens = F.col("_tokens")
+    measures = F.concat(
+        F.slice(tokens, ACTIVE_FIRST_TOKEN + 1, len(ACTIVE_HOURS)),
+        F.slice(tokens, REACTIVE_FIRST_TOKEN + 1, len(REACTIVE_HOURS)),
+    )
+    numbers = F.size(F.filter(measures, lambda t: lenient_double(t).isNotNull()))
+    faults = tokenised.select(
+        key,
+        F.size(tokens).alias("fields"),
+        (F.lit(_MEASURES) - numbers).alias("bad_measures"),
+        F.trim(F.get(tokens, 1)).alias("periodo"),
+    )
     reason = (
         F.when(F.col("fields") != LINE_FIELDS, "field_count")
         .when(F.col("bad_measures") > 0, "bad_measure")
         .when(~F.coalesce(F.col("periodo").rlike(_VALID_PERIOD), F.lit(False)), "bad_periodo")
     )
-    flagged = parsed.select(key, "fields", nulls.alias("bad_measures"), "periodo").withColumn("reason", reason)
+    flagged = faults.withColumn("reason", reason)
     return flagged.where(F.col("reason").isNotNull()).select(key, "fields", "bad_measures", "reason")
