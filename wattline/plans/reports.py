@@ -446,8 +446,11 @@ def approx_distinct_meters_per_month(readings: DataFrame, lg_config_k: int = 14)
     relative standard error is under 1%, and small months are counted exactly by the
     sketch's list mode.  The sketch has a fixed size, whatever the month's size.
     """
+    # The sketch skips empty strings, and '' is a meter id like any other; a one-character
+    # prefix keeps ids distinct exactly when they were (NULL stays NULL and is skipped).
+    sketched = F.concat(F.lit("#"), F.col("cups"))
     out = readings.groupBy(*PERIOD).agg(
-        _rows().alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg("cups", lg_config_k)).alias("meters")
+        _rows().alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg(sketched, lg_config_k)).alias("meters")
     )
     return out.orderBy(*PERIOD)
 
