@@ -149,3 +149,15 @@ def test_start_positions(spark, odd_dir):
         for r in messages.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
     }
     assert {(r.topic, r.partition): (r.ingest_start, r.audit_start) for r in positions} == expected
+
+
+def test_kafka_ingest_options():
+    from wattline.sources.broker import kafka_sink_options, kafka_source_options
+    from wattline.streaming.job import parse_args
+
+    options = kafka_source_options("broker:29092", "consumo_streaming", max_per_trigger=2000, min_partitions=16)
+    assert options["kafka.bootstrap.servers"] == "broker:29092" and options["subscribe"] == "consumo_streaming"
+    assert options["maxOffsetsPerTrigger"] == "2000" and options["minPartitions"] == "16"
+    assert kafka_sink_options()["kafka.retries"] == "3"
+    args = parse_args(["--output", "o", "--checkpoint", "c", "--max-per-trigger", "2000"])
+    assert (args.output, args.checkpoint, args.max_per_trigger, args.trigger) == ("o", "c", 2000, "10 seconds")

@@ -104,3 +104,28 @@ def ingest_files(lines: DataFrame, output: str, mode: str = "append") -> None:
     """
     rows = export_lines_to_readings(lines).repartition(*PARTITION_KEYS)
     rows.write.mode(mode).partitionBy(*PARTITION_KEYS).parquet(output)
+
+
+def start_kafka_ingest(
+    spark,
+    output: str,
+    checkpoint: str,
+    servers: str,
+    topic: str,
+    trigger: str | None = DEFAULT_TRIGGER,
+    max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+    compact: bool = False,
+    query_name: str | None = "meter-ingest",
+) -> StreamingQuery:
+    """The production ingest: the Kafka topic, from the earliest offset, into ``output``.
+
+    ``max_per_trigger`` bounds the messages of one micro-batch; ``min_partitions`` splits
+    a busy topic partition over several tasks so that one hot partition does not become
+    one long task.  A restart on the same checkpoint resumes from its saved offsets.
+    """
+    from wattline.sources.broker import ingest_source_options
+
+    options = ingest_source_options(servers, topic, max_per_trigger=max_per_trigger, min_partitions=min_partitions)
+    envelopes = spark.readStream.format("kafka").options(**options).load()
+    return start_message_ingest(envelopes, output, checkpoint, trigger=trigger, compact=compact, query_name=query_name)
