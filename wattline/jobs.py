@@ -202,6 +202,14 @@ def band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.band_classifier(_readings(spark, data_dir))
 
 
+def time_of_use_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.time_of_use_consumption(_readings(spark, data_dir))
+
+
+def low_power_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.low_power_factor(_readings(spark, data_dir))
+
+
 def hourly_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hourly_long(_readings(spark, data_dir))
 

@@ -19,6 +19,8 @@ choice among ties is deterministic, and are planned as a per-task top-k.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -540,3 +542,65 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     columns = readings.columns
     counts = readings.groupBy(*columns).agg(_rows().alias("copies"))
     return counts.where(F.col("copies") > 1).select("cups", "periodo", "tarifa", ACTIVE_TOTAL, "copies")
+
+
+# Time-of-use periods of the day (hour N covers N-1:00 to N:00): P1 peak 10-14 h and
+# 18-22 h, P2 flat 8-10 h, 14-18 h and 22-24 h, P3 valley 0-8 h.
+TIME_OF_USE = (
+    ("P1 punta", (11, 12, 13, 14, 19, 20, 21, 22)),
+    ("P2 llano", (9, 10, 15, 16, 17, 18, 23, 24)),
+    ("P3 valle", (1, 2, 3, 4, 5, 6, 7, 8)),
+)
+
+
+def time_of_use_consumption(readings: DataFrame, periods=TIME_OF_USE) -> DataFrame:
+    """Per tariff and time-of-use period: kWh of the period's hours and its share of the day.
+
+    One grouped pass sums each hour column per tariff (NULL hours skipped); a period is
+    the sum of its hours' sums (NULL when one of its hours has no value in the tariff).
+    ``pct_consumo`` = period * 100 / the three periods together, NULL when that is 0.
+    The 24 sums per tariff are reshaped into one row per period after the aggregate.
+    """
+    sums = readings.groupBy("tarifa").agg(*[F.sum(f"h{i}").alias(f"_s{i}") for i in range(1, 25)])
+    period_wh = {name: reduce(lambda a, b: a + b, [F.col(f"_s{h}") for h in hours]) for name, hours in periods}
+    day_wh = reduce(lambda a, b: a + b, period_wh.values())
+    entries = [
+        F.struct(
+            F.lit(name).alias("periodo_horario"),
+            F.lit(len(hours)).alias("horas"),
+            kwh(period_wh[name]).alias("consumo_kwh"),
+            ratio_percent(period_wh[name], day_wh, 2).alias("pct_consumo"),
+        )
+        for name, hours in periods
+    ]
+    return sums.select("tarifa", F.inline(F.array(*entries))).orderBy("tarifa", "periodo_horario")
+
+
+def power_factor(active: Column, reactive: Column) -> Column:
+    """cos(phi) of a day: active / sqrt(active^2 + reactive^2); NULL unless active > 0 and reactive is a number."""
+    defined = (active > 0) & ~F.isnan(active) & reactive.isNotNull() & ~F.isnan(reactive)
+    return F.when(defined, active / F.sqrt(active * active + reactive * reactive))
+
+
+def low_power_factor(readings: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """Per (anyo, mes, tarifa): readings, readings with a power factor, those below ``threshold``.
+
+    ``pct_bajo`` is the share of the readings with a factor that fall below it; reactive
+    energy is charged below 0.95.  ``factor_medio`` is the mean factor to 4 places.
+    """
+    pf = power_factor(F.col(ACTIVE_TOTAL), F.col(REACTIVE_TOTAL))
+    agg = readings.withColumn("_pf", pf).groupBy(*PERIOD, "tarifa").agg(
+        _rows().alias("num_registros"),
+        F.count("_pf").alias("con_factor"),
+        F.count_if(F.col("_pf") < threshold).alias("bajo_factor"),
+        F.avg("_pf").alias("_m"),
+    )
+    return agg.select(
+        *PERIOD,
+        "tarifa",
+        "num_registros",
+        "con_factor",
+        "bajo_factor",
+        ratio_percent(F.col("bajo_factor"), F.col("con_factor"), 2).alias("pct_bajo"),
+        round_half_up(F.col("_m"), 4).alias("factor_medio"),
+    ).orderBy(*PERIOD, "tarifa")
