@@ -136,3 +136,12 @@ def test_cap_records_keeps_first_cleaned_lines(spark, data_root, n):
     expected = sorted(cleaned(pairs).items())[:n]
     got = [(r.line_no, r.value) for r in cap_records(lines, n).collect()]
     assert got == expected
+
+
+@pytest.mark.parametrize("n", [1, 3, 4, 7, 50])
+def test_cap_records_with_sparse_positions(spark, n):
+    # Made-up lines: positions far from 0 with gaps, and blank lines among the first ones.
+    rows = [(10**9 + 7 * i, " " if i % 3 == 0 else f"line {i}") for i in range(40)]
+    lines = spark.createDataFrame(rows, LINES_SCHEMA)
+    expected = sorted((p, v.strip()) for p, v in rows if v.strip())[:n]
+    assert [(r.line_no, r.value) for r in cap_records(lines, n).collect()] == expected

@@ -20,14 +20,41 @@ def clean_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return stripped.where(F.length(value) > 0)
 
 
-def cap_records(lines: DataFrame, n: int = 50000, order_by: str = "line_no") -> DataFrame:
+def first_lines_bound(lines: DataFrame, n: int, order_by: str = "line_no", value: str = "value") -> int | None:
+    """A value of ``order_by`` with at least ``n`` non-empty cleaned lines at or below it.
+
+    Starts from the smallest position and widens the range (n, 2n, 4n, ... positions)
+    until it holds ``n`` lines.  Each step is one count under ``order_by <= bound``,
+    which Parquet answers from the row groups at the start of the file only.  Returns
+    None when the whole input holds fewer than ``n`` lines.
+    """
+    limits = lines.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi")).first()
+    if limits.lo is None:
+        return None
+    kept = clean_lines(lines, value)
+    width = max(int(n), 1)
+    while True:
+        bound = limits.lo + width - 1
+        if bound >= limits.hi:
+            return None
+        if kept.where(F.col(order_by) <= bound).count() >= n:
+            return bound
+        width *= 2
+
+
+def cap_records(lines: DataFrame, n: int = 50000, order_by: str = "line_no", value: str = "value") -> DataFrame:
     """The first ``n`` non-empty cleaned lines in file order.
 
-    Planned as a top-k (``TakeOrderedAndProject``): each task keeps its own ``n`` best rows,
-    so the cap never sorts the whole file.  The cap is the operator's purpose: a producer
-    run sends at most ``n`` lines.
+    The cap is the operator's purpose: a producer run sends at most ``n`` lines.  A
+    top-k over the whole file would have every scan task pass ``n`` rows to one final
+    task, so the lines are first cut to the positions up to ``first_lines_bound``,
+    found with a few pushed-down counts.  The top-k then sees about ``n`` rows.
     """
-    return clean_lines(lines).orderBy(order_by).limit(n)
+    kept = clean_lines(lines, value)
+    bound = first_lines_bound(lines, n, order_by, value)
+    if bound is not None:
+        kept = kept.where(F.col(order_by) <= F.lit(bound))
+    return kept.orderBy(order_by).limit(n)
 
 
 def tokenize_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_no",)) -> DataFrame:

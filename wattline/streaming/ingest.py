@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattline.functions.text import decode_utf8
 from wattline.operators.lines import clean_lines
 from wattline.operators.readings import lines_to_readings
+from wattline.sources.tables import DEFAULT_FILES_PER_MONTH, cluster_by_month
 from wattline.schema import PARTITION_KEYS
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -46,12 +47,12 @@ def _start(
     checkpoint: str,
     trigger: str | None,
     available_now: bool,
-    compact: bool,
+    files_per_month: int | None,
     query_name: str | None,
 ) -> StreamingQuery:
-    if compact:
-        # One file per month folder per batch instead of one per task and month.
-        rows = rows.repartition(*PARTITION_KEYS)
+    if files_per_month:
+        # A few files per month folder and batch instead of one per task and month.
+        rows = cluster_by_month(rows, files_per_month)
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
@@ -71,16 +72,17 @@ def start_message_ingest(
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
-    compact: bool = False,
+    files_per_month: int | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest of a stream of broker envelopes into ``output``.
 
     ``trigger`` is the micro-batch interval; ``available_now`` processes what the
-    source holds (in as many batches as its rate limit asks) and stops.  ``compact``
-    clusters each batch by month before writing, trading a shuffle for fewer files.
+    source holds (in as many batches as its rate limit asks) and stops.
+    ``files_per_month`` clusters each batch by month before writing, trading a shuffle
+    for fewer, larger files.
     """
-    return _start(messages_to_readings(envelopes), output, checkpoint, trigger, available_now, compact, query_name)
+    return _start(messages_to_readings(envelopes), output, checkpoint, trigger, available_now, files_per_month, query_name)
 
 
 def start_line_ingest(
@@ -89,20 +91,22 @@ def start_line_ingest(
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
-    compact: bool = False,
+    files_per_month: int | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest of a stream of raw export lines into ``output``."""
-    return _start(export_lines_to_readings(lines), output, checkpoint, trigger, available_now, compact, query_name)
+    return _start(export_lines_to_readings(lines), output, checkpoint, trigger, available_now, files_per_month, query_name)
 
 
-def ingest_files(lines: DataFrame, output: str, mode: str = "append") -> None:
+def ingest_files(
+    lines: DataFrame, output: str, mode: str = "append", files_per_month: int = DEFAULT_FILES_PER_MONTH
+) -> None:
     """Batch backfill of export lines into a partitioned readings folder.
 
     Writes to a folder no stream sink owns: files a batch job adds to a stream sink's
     folder are invisible to readers, which follow the sink's log.
     """
-    rows = export_lines_to_readings(lines).repartition(*PARTITION_KEYS)
+    rows = cluster_by_month(export_lines_to_readings(lines), files_per_month)
     rows.write.mode(mode).partitionBy(*PARTITION_KEYS).parquet(output)
 
 
@@ -115,7 +119,7 @@ def start_kafka_ingest(
     trigger: str | None = DEFAULT_TRIGGER,
     max_per_trigger: int | None = None,
     min_partitions: int | None = None,
-    compact: bool = False,
+    files_per_month: int | None = None,
     query_name: str | None = "meter-ingest",
 ) -> StreamingQuery:
     """The production ingest: the Kafka topic, from the earliest offset, into ``output``.
@@ -128,4 +132,4 @@ def start_kafka_ingest(
 
     options = ingest_source_options(servers, topic, max_per_trigger=max_per_trigger, min_partitions=min_partitions)
     envelopes = spark.readStream.format("kafka").options(**options).load()
-    return start_message_ingest(envelopes, output, checkpoint, trigger=trigger, compact=compact, query_name=query_name)
+    return start_message_ingest(envelopes, output, checkpoint, trigger=trigger, files_per_month=files_per_month, query_name=query_name)

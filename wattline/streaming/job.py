@@ -25,7 +25,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--trigger", default=DEFAULT_TRIGGER, help="micro-batch interval, e.g. '10 seconds'")
     parser.add_argument("--max-per-trigger", type=int, default=None, help="ceiling on messages per micro-batch")
     parser.add_argument("--min-partitions", type=int, default=None, help="tasks to split the topic over")
-    parser.add_argument("--compact", action="store_true", help="cluster each batch by month before writing")
+    parser.add_argument("--files-per-month", type=int, default=None, help="cluster each batch into this many files per month")
     return parser.parse_args(argv)
 
 
@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         trigger=args.trigger,
         max_per_trigger=args.max_per_trigger,
         min_partitions=args.min_partitions,
-        compact=args.compact,
+        files_per_month=args.files_per_month,
     )
     query.awaitTermination()
 
