@@ -161,3 +161,26 @@ def test_kafka_ingest_options():
     assert kafka_sink_options()["kafka.retries"] == "3"
     args = parse_args(["--output", "o", "--checkpoint", "c", "--max-per-trigger", "2000"])
     assert (args.output, args.checkpoint, args.max_per_trigger, args.trigger) == ("o", "c", 2000, "10 seconds")
+
+
+def test_text_file_backfill_and_stream(spark, odd_dir, tmp_path):
+    from wattline.operators.lines import clean_lines
+    from wattline.sources.tables import read_text_lines, read_text_stream
+    from wattline.streaming.ingest import ingest_files, start_line_ingest
+
+    # The text reader drops a byte-order mark at the start of a file, so the lines are
+    # written without it and the expected rows are parsed from the same lines.
+    lines = read_lines(spark, jobs.table_path(odd_dir, jobs.LINES)).withColumn(
+        "value", F.regexp_replace("value", "^\ufeff", "")
+    )
+    text_dir = str(tmp_path / "export")
+    lines.orderBy("line_no").select("value").coalesce(1).write.text(text_dir)
+    expected = typed_partition_keys(lines_to_readings(clean_lines(lines))).select(*READING_COLUMNS)
+
+    ingest_files(read_text_lines(spark, text_dir), str(tmp_path / "backfill"))
+    same_multiset(read_stored_readings(spark, str(tmp_path / "backfill")), expected)
+
+    stream = read_text_stream(spark, text_dir)
+    query = start_line_ingest(stream, str(tmp_path / "table"), str(tmp_path / "checkpoint"), available_now=True)
+    query.awaitTermination()
+    same_multiset(read_stored_readings(spark, str(tmp_path / "table")), expected)

@@ -32,8 +32,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A UTF-8 text file (or folder) as ``value`` rows, streamed, never held in memory whole."""
-    return spark.read.text(path)
+    """A UTF-8 text file (or folder) as ``value`` rows, streamed, never held in memory whole.
+
+    Lines end at ``\n`` only: a CR inside or at the end of a line stays part of it.
+    Spark's line reader drops a byte-order mark at the very start of a file.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files arriving in folder ``path`` as a stream of ``value`` rows, split on ``\n`` only."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    return reader.text(path)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

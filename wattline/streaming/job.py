@@ -1,4 +1,4 @@
-"""Command-line ingest job: ``spark-submit -m wattline.streaming.job --output ... --checkpoint ...``.
+"""Command-line ingest job: ``spark-submit --py-files wattline.zip wattline/streaming/job.py --output ... --checkpoint ...``.
 
 Runs until stopped, appending every message of the topic to the partitioned readings
 table.  The Kafka connector must be on the classpath (``--packages`` with the
