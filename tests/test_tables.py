@@ -160,3 +160,16 @@ def test_notebook_reports_runs_every_step(spark, data_root):
     assert len(steps) == 11
     assert steps[0].rows == len(READING_COLUMNS)
     assert steps[1].rows == 15
+
+
+@pytest.mark.parametrize("files_per_month", [None, 3])
+def test_month_clustering_keeps_rows_and_bounds_files(spark, data_root, tmp_path, files_per_month):
+    from wattline.sources.tables import read_stored_readings, write_partitioned
+
+    readings = read_readings(spark, f"{data_root}/sf0.01/meter_readings.parquet")
+    out = tmp_path / "t"
+    write_partitioned(readings.repartition(16), str(out), files_per_month=files_per_month)
+    same_multiset(read_stored_readings(spark, str(out)), readings)
+    for month in out.glob("anyo=*/mes=*"):
+        files = list(month.glob("*.parquet"))
+        assert 1 <= len(files) <= (files_per_month or 16)

@@ -82,43 +82,45 @@ def read_partition_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(path)
 
 
-DEFAULT_FILES_PER_MONTH = 8
-
-
-def cluster_by_month(readings: DataFrame, files_per_month: int) -> DataFrame:
-    """Shuffle rows so that each ``anyo``/``mes`` folder is written as about ``files_per_month`` files.
-
-    Rows are hashed on (anyo, mes, bucket), the bucket being a hash of the whole row: a
-    month spreads over ``files_per_month`` tasks however hot one of its meters is, and a
-    retried task sends every row to the same bucket again.  Size ``files_per_month`` as
-    a month's bytes over the wanted file size.
+def cluster_by_month(readings: DataFrame, files_per_month: int | None = None) -> DataFrame:
+    """Shuffle rows so that each ``anyo``/``mes`` folder is written as a few large files.
+
+    By default a ``rebalance`` on the month keys: adaptive execution then splits a
+    large or skewed month into tasks of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``
+    and merges small months, so the number of files follows the data.  Streaming
+    queries run without adaptive execution; there ``files_per_month`` fixes the spread
+    instead: rows go to (anyo, mes, bucket), the bucket a hash of the whole row, so a
+    month is spread over that many tasks however hot one of its meters is, and a retried
+    task sends every row to the same bucket again.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in readings.columns]), F.lit(int(files_per_month)))
-    return readings.repartition(*[F.col(k) for k in PARTITION_KEYS], bucket)
+    if files_per_month:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in readings.columns]), F.lit(int(files_per_month)))
+        return readings.repartition(*[F.col(k) for k in PARTITION_KEYS], bucket)
+    return readings.hint("rebalance", *PARTITION_KEYS)
 
 
-def write_partitioned(readings: DataFrame, path: str, mode: str = "append", files_per_month: int | None = None) -> None:
+def write_partitioned(
+    readings: DataFrame, path: str, mode: str = "append", cluster: bool = True, files_per_month: int | None = None
+) -> None:
     """Write readings as Parquet under ``anyo=``/``mes=`` with text keys.
 
-    Integer keys are written as their decimal text.  With ``files_per_month`` the rows
-    are first clustered by month (``cluster_by_month``), so each month folder gets a few
-    large files instead of one small file per task.
+    Integer keys are written as their decimal text.  With ``cluster`` the rows are first
+    clustered by month (``cluster_by_month``), so each month folder gets a few large
+    files instead of one small file per task.
     """
     out = readings.withColumns({k: F.col(k).cast("string") for k in PARTITION_KEYS})
-    if files_per_month:
+    if cluster:
         out = cluster_by_month(out, files_per_month)
     out.write.mode(mode).partitionBy(*PARTITION_KEYS).parquet(path)
 
 
-def partitioned_write(
-    spark: SparkSession, readings: DataFrame, path: str, files_per_month: int = DEFAULT_FILES_PER_MONTH
-) -> DataFrame:
+def partitioned_write(spark: SparkSession, readings: DataFrame, path: str) -> DataFrame:
     """Write ``readings`` to a new partitioned folder and read it back with the declared schema.
 
     Integer ``anyo``/``mes`` survive the round trip: NULL goes to the default partition
     and comes back NULL.
     """
-    write_partitioned(readings, path, mode="errorifexists", files_per_month=files_per_month)
+    write_partitioned(readings, path, mode="errorifexists")
     return read_stored_readings(spark, path)
 
 

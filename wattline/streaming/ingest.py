@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattline.functions.text import decode_utf8
 from wattline.operators.lines import clean_lines
 from wattline.operators.readings import lines_to_readings
-from wattline.sources.tables import DEFAULT_FILES_PER_MONTH, cluster_by_month
+from wattline.sources.tables import cluster_by_month
 from wattline.schema import PARTITION_KEYS
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -98,9 +98,7 @@ def start_line_ingest(
     return _start(export_lines_to_readings(lines), output, checkpoint, trigger, available_now, files_per_month, query_name)
 
 
-def ingest_files(
-    lines: DataFrame, output: str, mode: str = "append", files_per_month: int = DEFAULT_FILES_PER_MONTH
-) -> None:
+def ingest_files(lines: DataFrame, output: str, mode: str = "append", files_per_month: int | None = None) -> None:
     """Batch backfill of export lines into a partitioned readings folder.
 
     Writes to a folder no stream sink owns: files a batch job adds to a stream sink's
