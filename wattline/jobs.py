@@ -210,6 +210,10 @@ def low_power_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.low_power_factor(_readings(spark, data_dir))
 
 
+def meter_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.meter_month_gaps(_readings(spark, data_dir))
+
+
 def hourly_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hourly_long(_readings(spark, data_dir))
 

@@ -604,3 +604,33 @@ def low_power_factor(readings: DataFrame, threshold: float = 0.95) -> DataFrame:
         ratio_percent(F.col("bajo_factor"), F.col("con_factor"), 2).alias("pct_bajo"),
         round_half_up(F.col("_m"), 4).alias("factor_medio"),
     ).orderBy(*PERIOD, "tarifa")
+
+
+def _month_index_to_period(index: Column) -> Column:
+    """anyo * 12 + mes - 1 back to YYYYMM as an integer."""
+    return (F.floor(index / 12) * 100 + F.pmod(index, 12) + 1).cast("int")
+
+
+def meter_month_gaps(readings: DataFrame) -> DataFrame:
+    """Meters with months missing between their first and last reading.
+
+    Only readings with a valid month count (``anyo`` present and ``mes`` 1-12).  Per meter:
+    first and last month as ``YYYYMM``, the months it has data for and how many months in
+    between have none.  Reduced first to one row per (meter, month), so the busiest
+    meter costs a few dozen rows in the second step.
+    """
+    valid = readings.where(F.col("cups").isNotNull() & F.col(YEAR).isNotNull() & F.col(MONTH).between(1, 12))
+    months = valid.groupBy("cups", YEAR, MONTH).agg(_rows().alias("n")).select(
+        "cups", (F.col(YEAR) * 12 + F.col(MONTH) - 1).alias("_m")
+    )
+    per_meter = months.groupBy("cups").agg(
+        F.min("_m").alias("_first"), F.max("_m").alias("_last"), F.count(F.lit(1)).alias("months_with_data")
+    )
+    gaps = per_meter.select(
+        "cups",
+        _month_index_to_period(F.col("_first")).alias("first_month"),
+        _month_index_to_period(F.col("_last")).alias("last_month"),
+        "months_with_data",
+        (F.col("_last") - F.col("_first") + 1 - F.col("months_with_data")).cast("long").alias("missing_months"),
+    )
+    return gaps.where(F.col("missing_months") > 0)
