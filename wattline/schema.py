@@ -2,7 +2,7 @@
 
 A reading is one supply point (``cups``) in one month (``periodo``, YYYYMM)
 holding one representative day: 24 hourly active values (Wh) and 24 hourly
-reactive values (VARh).  Column names are the stored table's contract.
+reactive values (VARh).  Column names are those of the stored table.
 """
 
 from pyspark.sql.types import (
