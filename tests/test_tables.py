@@ -173,3 +173,18 @@ def test_month_clustering_keeps_rows_and_bounds_files(spark, data_root, tmp_path
     for month in out.glob("anyo=*/mes=*"):
         files = list(month.glob("*.parquet"))
         assert 1 <= len(files) <= (files_per_month or 16)
+
+
+def test_period_report_prunes_month_folders(spark, data_root, tmp_path):
+    from wattline.plans import reports
+    from wattline.sources.tables import write_partitioned
+
+    flat = read_readings(spark, f"{data_root}/odd/meter_readings.parquet", partitioned=False)
+    write_partitioned(flat, str(tmp_path / "t"))
+    stored = jobs.tariff_consumption_in_period_of_table(spark, str(tmp_path / "t"), 202302, 202311)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    expected = reports.tariff_consumption_in_period(flat, 202302, 202311)
+    assert stored.collect() == expected.collect()
+    in_range = flat.where(((F.col("anyo") * 100 + F.col("mes")) >= 202302) & ((F.col("anyo") * 100 + F.col("mes")) <= 202311))
+    assert stored.agg(F.sum("num_registros")).first()[0] == in_range.count()

@@ -63,7 +63,7 @@ def stream_path(data_dir: str, name: str) -> str:
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_readings(spark, table_path(data_dir, READINGS))
+    return read_readings(spark, table_path(data_dir, READINGS), partitioned=False)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def tariff_consumption_in_period(spark: SparkSession, data_dir: str, first: int
 
 def tariff_consumption_in_period_of_table(spark: SparkSession, table: str, first: int = 202401, last: int = 202412) -> DataFrame:
     """The period report over a stored table at ``table`` (a partitioned folder is pruned)."""
-    return reports.tariff_consumption_in_period(read_readings(spark, table), first, last)
+    return reports.tariff_consumption_in_period(read_readings(spark, table, partitioned=True), first, last)
 
 
 def monthly_tariff_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notebook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return notebook_summary(spark, table_path(data_dir, READINGS))
+    return notebook_summary(spark, table_path(data_dir, READINGS), partitioned=False)
 
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,13 +26,15 @@ NOTEBOOK_REPORTS = (
 )
 
 
-def run_notebook(spark: SparkSession, table: str, view: str = "consumo") -> dict[str, DataFrame]:
+def run_notebook(
+    spark: SparkSession, table: str, view: str = "consumo", partitioned: bool | None = None
+) -> dict[str, DataFrame]:
     """Load ``table``, register it as ``view`` and build the profile and the ten reports.
 
     Reports read the registered view, as ad-hoc SQL would.  Nothing runs until a
     result is used.
     """
-    readings = read_readings(spark, table)
+    readings = read_readings(spark, table, partitioned)
     register_view(readings, view)
     consumo = spark.table(view)
     results = {"table_profile": table_profile(consumo)}
@@ -41,10 +43,12 @@ def run_notebook(spark: SparkSession, table: str, view: str = "consumo") -> dict
     return results
 
 
-def notebook_summary(spark: SparkSession, table: str, view: str = "consumo") -> DataFrame:
+def notebook_summary(
+    spark: SparkSession, table: str, view: str = "consumo", partitioned: bool | None = None
+) -> DataFrame:
     """One row per notebook step (profile and the ten reports) with the number of result rows."""
     steps = [
         result.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i).alias("step"), F.lit(name).alias("report"), "rows")
-        for i, (name, result) in enumerate(run_notebook(spark, table, view).items(), start=1)
+        for i, (name, result) in enumerate(run_notebook(spark, table, view, partitioned).items(), start=1)
     ]
     return reduce(DataFrame.unionByName, steps)

@@ -53,16 +53,20 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
+def read_readings(spark: SparkSession, path: str, partitioned: bool | None = None) -> DataFrame:
     """A readings table as reports read it: 57 columns, ``anyo``/``mes`` as integers.
 
-    Works for a single Parquet file with integer keys as well as for the folder the
-    ingest jobs write (``anyo=``/``mes=`` text partitions).
+    ``partitioned=False`` reads Parquet that holds ``anyo``/``mes`` as integer columns;
+    ``partitioned=True`` reads the folder the ingest jobs write (``anyo=``/``mes=`` text
+    partitions).  Left as None, the layout is found from the files' schema, which costs
+    one more listing of the path.
     """
-    probe = spark.read.parquet(path)
-    if dict(probe.dtypes).get(YEAR) == "int" and dict(probe.dtypes).get(MONTH) == "int":
-        return spark.read.schema(READINGS_SCHEMA).parquet(path).select(*READING_COLUMNS)
-    return read_stored_readings(spark, path)
+    if partitioned is None:
+        types = dict(spark.read.parquet(path).dtypes)
+        partitioned = not (types.get(YEAR) == "int" and types.get(MONTH) == "int")
+    if partitioned:
+        return read_stored_readings(spark, path)
+    return spark.read.schema(READINGS_SCHEMA).parquet(path).select(*READING_COLUMNS)
 
 
 def read_stored_readings(spark: SparkSession, path: str) -> DataFrame:
