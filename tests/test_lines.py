@@ -5,6 +5,8 @@ the whole ``meter_lines`` table of the odd and sf0.01 folders.
 """
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tests import brute
 from wattline.operators.lines import cap_records, clean_lines, tokenize_lines
@@ -145,3 +147,52 @@ def test_cap_records_with_sparse_positions(spark, n):
     lines = spark.createDataFrame(rows, LINES_SCHEMA)
     expected = sorted((p, v.strip()) for p, v in rows if v.strip())[:n]
     assert [(r.line_no, r.value) for r in cap_records(lines, n).collect()] == expected
+
+
+def compare_parse(result, values: dict):
+    got = {r.line_no: r.asDict() for r in result.collect()}
+    assert got.keys() == values.keys()
+    for n, value in values.items():
+        for column, v in brute.parse(value).items():
+            assert brute.same_value(got[n][column], v), (n, column, got[n][column], v)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_parsing_does_not_depend_on_ansi_mode(spark, ansi):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        lines = clean_lines(made_up_lines(spark))
+        compare_parse(parse_readings(lines), cleaned(list(enumerate(MADE_UP))))
+        assert reading_totals(lines).count() == len(cleaned(list(enumerate(MADE_UP))))
+        assert malformed_lines(lines).count() > 0
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+# Random export lines for the property test: numerals, special words, padding and junk.
+_JUNK = "abceNn .-+\t\x01 0123456789"
+_TOKEN = st.one_of(
+    st.integers(-(10**7), 10**7).map(str),
+    st.floats(allow_nan=False, allow_infinity=False).map(repr),
+    st.sampled_from(["", "NaN", "nan", "inf", "-Infinity", " 7 ", "\t8\r", "1.e5", "+.5", "1e400", "T1", "P1"]),
+    st.text(alphabet=_JUNK, max_size=6),
+)
+_LINE = st.lists(_TOKEN, max_size=60).map(",".join)
+
+
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(_LINE, min_size=1, max_size=80))
+def test_parse_property(spark, values):
+    lines = spark.createDataFrame(list(enumerate(values)), LINES_SCHEMA)
+    expected = cleaned(list(enumerate(values)))
+    result = parse_readings(clean_lines(lines))
+    got = {r.line_no: r.asDict() for r in result.collect()}
+    assert got.keys() == expected.keys()
+    for n, value in expected.items():
+        for column, v in brute.parse(value).items():
+            assert brute.same_value(got[n][column], v), (value, column, got[n][column], v)
+    faults = {r.line_no: (r.fields, r.bad_measures, r.reason) for r in malformed_lines(clean_lines(lines)).collect()}
+    for n, value in expected.items():
+        if not any(v is ... for v in brute.parse(value).values()):
+            assert faults.get(n) == brute.fault(value), value
