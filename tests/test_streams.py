@@ -5,6 +5,7 @@ stream here is bounded; each check compares the stream's final output with the b
 computation over the same rows.
 """
 
+import datetime as dt
 import time
 
 import pytest
@@ -184,3 +185,33 @@ def test_text_file_backfill_and_stream(spark, odd_dir, tmp_path):
     query = start_line_ingest(stream, str(tmp_path / "table"), str(tmp_path / "checkpoint"), available_now=True)
     query.awaitTermination()
     same_multiset(read_stored_readings(spark, str(tmp_path / "table")), expected)
+
+
+def test_new_input_is_added_once_and_old_months_are_kept(spark, tmp_path):
+    from wattline.schema import ENVELOPE_SCHEMA
+
+    hours = ",".join("10" for _ in range(24))
+    zeros = ",".join("0" for _ in range(24))
+
+    def envelope(offset, periodo):
+        # Made-up message carrying one export line.
+        line = f"1{offset:04d},{periodo},T1,P1,M1,{hours},,{zeros},"
+        return (None, line.encode(), "consumo_streaming", 0, offset, dt.datetime(2024, 1, 1), 0)
+
+    topic, output, checkpoint = str(tmp_path / "topic"), str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    spark.createDataFrame([envelope(i, "202409") for i in range(5)], ENVELOPE_SCHEMA).write.mode("append").parquet(topic)
+    start_message_ingest(read_envelope_stream(spark, topic), output, checkpoint, available_now=True).awaitTermination()
+    assert read_stored_readings(spark, output).count() == 5
+
+    # A later message for an older month, plus one more for the current month.
+    later = [envelope(5, "202301"), envelope(6, "202409")]
+    spark.createDataFrame(later, ENVELOPE_SCHEMA).write.mode("append").parquet(topic)
+    start_message_ingest(read_envelope_stream(spark, topic), output, checkpoint, available_now=True).awaitTermination()
+    start_message_ingest(read_envelope_stream(spark, topic), output, checkpoint, available_now=True).awaitTermination()
+
+    stored = read_stored_readings(spark, output)
+    assert stored.count() == 7
+    counts = {(r.anyo, r.mes): r["count"] for r in stored.groupBy("anyo", "mes").count().collect()}
+    assert counts == {(2024, 9): 6, (2023, 1): 1}
+    folders = {p.relative_to(output).as_posix() for p in (tmp_path / "table").glob("anyo=*/mes=*")}
+    assert folders == {"anyo=2024/mes=09", "anyo=2023/mes=01"}
