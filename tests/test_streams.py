@@ -215,3 +215,25 @@ def test_new_input_is_added_once_and_old_months_are_kept(spark, tmp_path):
     assert counts == {(2024, 9): 6, (2023, 1): 1}
     folders = {p.relative_to(output).as_posix() for p in (tmp_path / "table").glob("anyo=*/mes=*")}
     assert folders == {"anyo=2024/mes=09", "anyo=2023/mes=01"}
+
+
+def test_running_report_survives_a_restart(spark, odd_dir, tmp_path):
+    from wattline.streaming.running import start_running_report
+
+    topic = staged_topic(spark, odd_dir, str(tmp_path / "topic"), 400)
+    output, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
+
+    def rows():
+        return typed_partition_keys(messages_to_readings(read_envelope_stream(spark, topic, 1)))
+
+    first = start_running_report(rows(), reports.monthly_consumption, output, checkpoint, trigger="1 second")
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in first.recentProgress):
+        time.sleep(0.2)
+    first.stop()
+    second = start_running_report(rows(), reports.monthly_consumption, output, checkpoint, available_now=True)
+    second.awaitTermination()
+
+    expected = reports.monthly_consumption(batch_readings(spark, odd_dir))
+    got = spark.read.parquet(output)
+    assert rows_of(got, ["anyo", "mes"]) == rows_of(expected, ["anyo", "mes"])
