@@ -23,7 +23,6 @@ from wattline.schema import (
     ACTIVE_TOTAL,
     DIMENSIONS,
     MONTH,
-    PARSED_COLUMNS,
     REACTIVE_FIRST_TOKEN,
     REACTIVE_HOURS,
     REACTIVE_TOTAL,
@@ -124,5 +123,4 @@ __all__ = [
     "hourly_long",
     "reactive_hourly_long",
     "zero_consumption_rows",
-    "PARSED_COLUMNS",
 ]
