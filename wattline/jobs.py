@@ -214,6 +214,10 @@ def meter_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.meter_month_gaps(_readings(spark, data_dir))
 
 
+def meter_consumption_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.meter_consumption_change(_readings(spark, data_dir))
+
+
 def hourly_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hourly_long(_readings(spark, data_dir))
 

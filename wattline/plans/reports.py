@@ -634,3 +634,22 @@ def meter_month_gaps(readings: DataFrame) -> DataFrame:
         (F.col("_last") - F.col("_first") + 1 - F.col("months_with_data")).cast("long").alias("missing_months"),
     )
     return gaps.where(F.col("missing_months") > 0)
+
+
+def meter_consumption_change(readings: DataFrame) -> DataFrame:
+    """Per meter and month: summed daily active energy and the change from the meter's previous month.
+
+    Only valid months count (``anyo`` present, ``mes`` 1-12).  ``previous_wh`` is the
+    meter's sum in its latest earlier month with data, and ``change_pct`` =
+    (activo_wh - previous_wh) * 100 / previous_wh, NULL when there is no earlier month or
+    it summed to 0.  Readings are first reduced to one row per (meter, month), so the
+    window over a meter's months sees a few dozen rows even for the busiest meter.
+    """
+    valid = readings.where(F.col("cups").isNotNull() & F.col(YEAR).isNotNull() & F.col(MONTH).between(1, 12))
+    monthly = valid.groupBy("cups", *PERIOD).agg(F.sum(F.col(ACTIVE_TOTAL)).alias("activo_wh"))
+    previous = F.lag("activo_wh").over(Window.partitionBy("cups").orderBy(*PERIOD))
+    with_previous = monthly.withColumn("previous_wh", previous)
+    return with_previous.withColumn(
+        "change_pct",
+        ratio_percent(F.col("activo_wh") - F.col("previous_wh"), F.col("previous_wh"), 2),
+    )
