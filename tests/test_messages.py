@@ -1,13 +1,14 @@
 """Broker-message operators against plain-Python versions, on made-up and whole tables."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from tests import brute
 from wattline import jobs
-from wattline.operators.audit import message_replays, topic_audit, topic_message_counts
+from wattline.operators.audit import late_messages, message_replays, topic_audit, topic_message_counts
 from wattline.operators.envelopes import decode_payload
 from wattline.schema import ENVELOPE_SCHEMA
 
@@ -122,3 +123,78 @@ def test_published_offsets_are_dense_per_partition(spark, data_root):
     for offsets in by_partition.values():
         assert sorted(offsets) == list(range(len(offsets)))
     assert len(messages) == lines.count()
+
+
+def brute_late(rows: list[tuple]) -> set[tuple]:
+    """Plain-Python late messages: (topic, partition, offset, anyo, mes, newest_anyo, newest_mes, late)."""
+    valid = [r for r in rows if r[2] is not None and r[3] is not None and r[4] is not None and 1 <= r[4] <= 12]
+    out = set()
+    for topic, part, offset, year, month in valid:
+        earlier = [
+            y * 12 + m - 1
+            for t, p, o, y, m in valid
+            if t == topic and p == part and o < offset
+        ]
+        index = year * 12 + month - 1
+        if earlier and max(earlier) > index:
+            newest = max(earlier)
+            out.add((topic, part, offset, year, month, newest // 12, newest % 12 + 1, newest - index))
+    return out
+
+
+LATE_SCHEMA = "topic string, partition int, offset long, anyo int, mes int"
+
+# Made-up periods: a month sent after a newer one, a repeated offset, invalid months,
+# a NULL offset and a NULL topic, negative years, and two partitions that never see each other.
+LATE_ROWS = [
+    ("t", 0, 0, 2024, 3),
+    ("t", 0, 1, 2024, 1),
+    ("t", 0, 2, 2024, 5),
+    ("t", 0, 3, 2023, 12),
+    ("t", 0, 3, 2024, 6),
+    ("t", 0, 4, 2024, 13),
+    ("t", 0, 5, None, 2),
+    ("t", 0, None, 2020, 1),
+    ("t", 0, 6, 2024, 6),
+    ("t", 0, 9, 2022, 7),
+    ("t", 1, 0, 2019, 1),
+    ("t", 1, 7, 2018, 12),
+    (None, 0, 0, 2024, 2),
+    (None, 0, 1, 2024, 1),
+    ("u", 0, 0, -1, 12),
+    ("u", 0, 1, -2, 1),
+]
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 1 << 20])
+def test_late_messages_made_up(spark, block):
+    df = spark.createDataFrame(LATE_ROWS, LATE_SCHEMA)
+    got = {tuple(r) for r in late_messages(df, block).collect()}
+    assert got == brute_late(LATE_ROWS)
+    assert len(got) == 6
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_messages_whole_table(spark, data_root, scale):
+    data_dir = str(data_root / scale)
+    result = jobs.late_messages(spark, data_dir)
+    inputs = result.sparkSession.read.parquet(jobs.table_path(data_dir, jobs.MESSAGES))
+    periods = [
+        (r.topic, r.partition, r.offset, *brute_period(brute.decode(r.value)))
+        for r in inputs.select("topic", "partition", "offset", "value").collect()
+    ]
+    got = {tuple(r) for r in result.collect()}
+    assert got == brute_late(periods)
+
+
+def brute_period(line: str | None) -> tuple:
+    if line is None:
+        return (None, None)
+    periodo = brute.parse(line)["periodo"]
+    if periodo is None:
+        return (None, None)
+
+    def number(text: str):
+        return int(text) if re.fullmatch(r"[+-]?[0-9]{1,9}", text) else None
+
+    return (number(periodo[0:4]), number(periodo[4:6]))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.functions.measures import period_month, period_year
 from wattline.functions.text import decode_utf8
 from wattline.operators import audit
 from wattline.operators.envelopes import decode_payload as _decode_payload
@@ -362,6 +363,21 @@ def message_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.message_replays(_messages(spark, data_dir))
 
 
+def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages sent after a newer month on their topic partition, and by how many months.
+
+    Measures how much late data reaches the stream: such rows land in month folders the
+    ingest has already written. The month is that of the payload's ``periodo``.
+    """
+    keep = ("topic", "partition", "offset")
+    lines = _messages(spark, data_dir).select(*keep, decode_utf8(F.col("value")).alias("value"))
+    periodo = F.col("periodo")
+    periods = _parse_readings(lines, keep=keep).select(
+        *keep, period_year(periodo).alias("anyo"), period_month(periodo).alias("mes")
+    )
+    return audit.late_messages(typed_partition_keys(periods))
+
+
 def stream_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each reader starts on its first run, per topic partition, with its source option.
 

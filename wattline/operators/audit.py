@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.text import decode_utf8
@@ -36,6 +36,55 @@ def message_replays(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def late_messages(messages: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Messages whose month is older than the newest month sent before them on their topic partition.
+
+    ``messages`` holds ``topic``, ``partition``, ``offset`` and integer ``anyo``/``mes``.
+    Only messages with an offset and a valid month (``anyo`` present, ``mes`` 1-12) count.
+    "Before" means a strictly lower offset, so repeated offsets never see each other.
+    Returns each late message with the newest earlier month (``newest_anyo``/``newest_mes``)
+    and ``months_late``, how many months it lags that month.
+
+    The running maximum is taken in two levels so that no task holds a whole topic
+    partition, however busy: each message sees the maximum of the earlier offsets in its
+    own block of ``block`` offsets, and the maximum of the earlier blocks, which come from
+    a per-block pre-aggregate with one row per block.
+    """
+    keys = ["topic", "partition", "block"]
+    month_index = F.col("anyo").cast("long") * 12 + F.col("mes") - 1
+    valid = messages.where(
+        F.col("offset").isNotNull() & F.col("anyo").isNotNull() & F.col("mes").between(1, 12)
+    ).select("topic", "partition", "offset", "anyo", "mes", month_index.alias("month_index"))
+    # Any block number that never decreases as the offset grows keeps the two levels exact.
+    blocked = valid.withColumn("block", F.expr(f"offset div {int(block)}"))
+
+    per_block = blocked.groupBy(*keys).agg(F.max("month_index").alias("block_newest"))
+    earlier_blocks = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before_block = per_block.select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.max("block_newest").over(earlier_blocks).alias("before_block")
+    )
+
+    joined = blocked.join(
+        before_block,
+        [blocked[k].eqNullSafe(before_block[f"_{k}"]) for k in keys],
+        "inner",
+    ).drop(*[f"_{k}" for k in keys])
+    earlier_in_block = Window.partitionBy(*keys).orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest(F.col("before_block"), F.max("month_index").over(earlier_in_block))
+    with_newest = joined.withColumn("newest", newest)
+    late = with_newest.where(F.col("month_index") < F.col("newest"))
+    return late.select(
+        "topic",
+        "partition",
+        "offset",
+        "anyo",
+        "mes",
+        F.expr("(newest - pmod(newest, 12)) div 12").cast("int").alias("newest_anyo"),
+        (F.pmod(F.col("newest"), F.lit(12)) + 1).cast("int").alias("newest_mes"),
+        (F.col("newest") - F.col("month_index")).cast("int").alias("months_late"),
+    )
+
+
 def table_profile(readings: DataFrame) -> DataFrame:
     """One row per column: 1-based position, name, simple type name and the table's row count.
 
