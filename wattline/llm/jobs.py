@@ -6,9 +6,12 @@ result with the columns that downstream reports read.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattline.llm import decontamination, licenses, main_text, quality_rules, sharding, source_mix, toxicity
+from wattline.llm import decontamination, lattice, licenses, main_text, quality_rules, sharding, source_mix, toxicity
 from wattline.llm.staging import held_out, staged
 
 
@@ -65,7 +68,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
             F.max("share").alias("score"),
         )
     )
-    rows = documents.select("doc_id", "row_key", F.coalesce(F.size(licenses.plain_words(F.col("text"))), F.lit(0)).cast("long").alias("n_words"))
+    rows = documents.select("doc_id", "row_key", F.size(licenses.plain_words(F.col("text"))).cast("long").alias("n_words"))
     return rows.join(found, "row_key", "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
@@ -79,6 +82,18 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def text_likelihoods(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Score every text by a subword model learnt from nine tenths of the documents.
+
+    ``vocabulary`` is a sentencepiece model file, by default ``piece_bpe_32k.model`` in the
+    folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    model = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+    documents = table(spark, folder, "documents").select("doc_id", held_out("doc_id", 10).alias("held_out"), "text")
+    learning = documents.withColumn("training", ~F.col("held_out"))
+    return lattice.score_texts(learning, "training", model).drop("training")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every web page."""
     pages = main_text.extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))

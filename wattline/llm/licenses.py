@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: Phrases that count only where all their words stand consecutively.
 PHRASES = (
@@ -35,8 +35,8 @@ SLACK = 3
 
 
 def plain_words(text: Column) -> Column:
-    """Lower-case words of letters, digits and non-ASCII characters, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    """Lower-case words of letters, digits and non-ASCII characters, in order; none for null."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
 def word_pairs(words: Column) -> Column:
@@ -49,9 +49,9 @@ def template_pairs(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> Dat
     rows = [(i, label, text, i < len(phrases)) for i, (label, text) in enumerate((*phrases, *notices))]
     names = ("template", "label", "text", "whole")
     templates = spark.range(1).select(F.inline(F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, r))) for r in rows))))
-    words = plain_words(F.col("text"))
-    return templates.select(
-        "template", "label", "whole", (F.size(words) - 1).alias("pairs"), F.posexplode(word_pairs(words)).alias("at", "pair")
+    words = templates.withColumn("words", plain_words(F.col("text")))
+    return words.select(
+        "template", "label", "whole", (F.size("words") - 1).alias("pairs"), F.posexplode(word_pairs(F.col("words"))).alias("at", "pair")
     ).where("at < pairs")
 
 
@@ -67,7 +67,8 @@ def license_spans(documents: DataFrame, key: str, min_share: float = 0.6, phrase
     """
     templates = F.broadcast(template_pairs(documents.sparkSession, phrases, notices))
     matches = (
-        documents.select(F.col(key).alias("key"), F.posexplode(word_pairs(plain_words(F.col("text")))).alias("word", "pair"))
+        documents.select(F.col(key).alias("key"), plain_words(F.col("text")).alias("words"))
+        .select("key", F.posexplode(word_pairs(F.col("words"))).alias("word", "pair"))
         .join(templates, "pair")
         .select("key", "template", "label", "whole", "pairs", "at", "word", (F.col("word") - F.col("at")).alias("diagonal"))
     )

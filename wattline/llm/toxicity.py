@@ -20,6 +20,7 @@ from wattline.llm.words import LOWER, texts
 
 SENTENCE_END = re.compile(rb"[.!?\n]+")
 STEM_BYTES = 5
+STEM = b" "
 
 
 class Weights(dict):
@@ -65,12 +66,12 @@ def fit(labelled: list[tuple[str, int]], features: int = 1000, steps: int = 300,
             slow += 0.1 * (gradient - slow)
             fast += 0.01 * (gradient**2 - fast)
             values -= rate * (slow / (1 - 0.9**step)) / (np.sqrt(fast / (1 - 0.99**step)) + 1e-8)
-    words = {f[1]: float(values[i]) for f, i in number.items() if f[0] == "word"}
-    stems = {f[1]: float(values[i]) for f, i in number.items() if f[0] == "stem"}
+    words = {f: float(values[i]) for f, i in number.items() if not f.startswith(STEM)}
+    stems = {f[1:]: float(values[i]) for f, i in number.items() if f.startswith(STEM)}
     return Weights(words, stems, float(values[-1]))
 
 
-def fit_from_labels(documents: DataFrame, labels: DataFrame, max_documents: int = 8000) -> Weights:
+def fit_from_labels(documents: DataFrame, labels: DataFrame, max_documents: int = 5000) -> Weights:
     """Fit to a bounded sample of the labelled documents.
 
     ``documents`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic``.  About
@@ -112,7 +113,7 @@ def _sentences(text: bytes) -> list[bytes]:
     return SENTENCE_END.split(text.translate(LOWER))
 
 
-def _telling(bags: list[list[bytes]], toxic: np.ndarray, most: int) -> list[tuple[str, bytes]]:
+def _telling(bags: list[list[bytes]], toxic: np.ndarray, most: int) -> list[bytes]:
     """Features of three texts or more by how surely their share differs between the classes."""
     found = {y: Counter() for y in (False, True)}
     for bag, y in zip(bags, toxic.tolist()):
@@ -126,9 +127,10 @@ def _telling(bags: list[list[bytes]], toxic: np.ndarray, most: int) -> list[tupl
     return sorted(surprise, key=lambda f: (-surprise[f], f))[:most]
 
 
-def _features(sentence: bytes) -> set[tuple[str, bytes]]:
+def _features(sentence: bytes) -> set[bytes]:
+    """Words, and their first bytes behind a space."""
     words = set(sentence.split())
-    return {("word", w) for w in words} | {("stem", w[:STEM_BYTES]) for w in words}
+    return words | {STEM + w[:STEM_BYTES] for w in words}
 
 
 def _score(text: bytes, model: Weights) -> tuple[float, list[dict]]:
