@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattline.llm import decontamination, lattice, licenses, main_text, quality_rules, sharding, source_mix, toxicity
+from wattline.llm import decontamination, jaccard_join, lattice, licenses, main_text, quality_rules, sharding, source_mix, toxicity
 from wattline.llm.staging import held_out, staged
 
 
@@ -40,6 +40,11 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word runs."""
+    return jaccard_join.similar_groups(table(spark, folder, "documents"))
+
+
 def certified_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Count faults in every document and tell which documents the proven rules keep."""
     documents = table(spark, folder, "documents").select("doc_id", "lang", "text")
