@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattline.llm import decontamination, jaccard_join, lattice, licenses, main_text, quality_rules, sharding, source_mix, toxicity
+from wattline.llm import decontamination, jaccard_join, lattice, licenses, main_text, quality_rules, repeats, sharding, source_mix, toxicity
 from wattline.llm.staging import held_out, staged
 
 
@@ -45,6 +45,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.similar_groups(table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 400 bytes that occur elsewhere, and describe what is left."""
+    return repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text")).drop("kept")
+
+
 def certified_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Count faults in every document and tell which documents the proven rules keep."""
     documents = table(spark, folder, "documents").select("doc_id", "lang", "text")
