@@ -45,6 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     taken = (
         source_mix.mix_sources(docs)
+        .where("size > 0")
         .withColumn("row_key", F.xxhash64("doc_id", "text_hash"))
         .groupBy("row_key")
         .agg(F.round(F.avg("taken") / F.max("size")).cast("int").alias("times"))
