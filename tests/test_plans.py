@@ -55,7 +55,7 @@ def test_hourly_peak_valley_scans_once(spark, odd_dir):
 
 def test_inactive_meters_filter_reaches_the_scan(spark, odd_dir):
     plan = plan_of(jobs.inactive_meters(spark, odd_dir))
-    assert "EqualTo(consumo_activo_total_wh,0.0)" in plan
+    assert "GreaterThanOrEqual(consumo_activo_total_wh,-0.0)" in plan
     assert "TakeOrderedAndProject" in plan
 
 

@@ -10,7 +10,7 @@ from tests import brute
 from wattline import jobs
 from wattline.operators.readings import lines_to_readings, typed_partition_keys
 from wattline.operators.lines import clean_lines
-from wattline.schema import READING_COLUMNS
+from wattline.schema import READING_COLUMNS, READINGS_SCHEMA
 from wattline.sources.tables import read_lines, read_readings
 
 SOURCES = ["odd", "sf0.01"]
@@ -154,12 +154,35 @@ def test_file_ingest_equals_parsed_lines(spark, data_root, source):
     same_multiset(ingested, expected.select(*READING_COLUMNS))
 
 
-def test_notebook_reports_runs_every_step(spark, data_root):
-    steps = jobs.notebook_reports(spark, str(data_root / "odd")).orderBy("step").collect()
-    assert [r.report for r in steps][:3] == ["table_profile", "sample_readings", "monthly_consumption"]
-    assert len(steps) == 11
-    assert steps[0].rows == len(READING_COLUMNS)
-    assert steps[1].rows == 15
+def test_notebook_reports_holds_the_rows_of_each_report(spark, data_root):
+    folder = str(data_root / "odd")
+    rows = jobs.notebook_reports(spark, folder).collect()
+    assert len({r.report for r in rows}) == 11
+    for name in ("monthly_consumption", "load_curve", "inactive_meters"):
+        alone = getattr(jobs, name)(spark, folder).toJSON().collect()
+        assert sorted(r.row for r in rows if r.report == name) == sorted(alone)
+
+
+def test_files_with_only_negative_zeros_keep_their_rows(spark, tmp_path):
+    row = {c: None for c in READING_COLUMNS} | {"cups": "7", "anyo": 2024, "mes": 1}
+    values = [row | {"consumo_activo_total_wh": v} for v in (-0.0, -0.0, 5.0, None)]
+    readings = spark.createDataFrame([tuple(v[c] for c in READING_COLUMNS) for v in values], READINGS_SCHEMA)
+    readings.coalesce(1).write.parquet(str(tmp_path / "meter_readings.parquet"))
+    assert jobs.zero_consumption_rows(spark, str(tmp_path)).count() == 2
+    assert [r.registros_sin_consumo for r in jobs.inactive_meters(spark, str(tmp_path)).collect()] == [2]
+    assert [tuple(r) for r in jobs.monthly_inactive_rows(spark, str(tmp_path)).collect()] == [(2024, 1, 2, 1)]
+
+
+def test_every_integer_partition_key_survives(spark, tmp_path):
+    from wattline.sources.tables import partitioned_write
+
+    row = {c: None for c in READING_COLUMNS}
+    keys = [(2_000_000_000, -1), (-2024, 12), (None, 3)]
+    readings = spark.createDataFrame(
+        [tuple((row | {"anyo": y, "mes": m})[c] for c in READING_COLUMNS) for y, m in keys], READINGS_SCHEMA
+    )
+    stored = partitioned_write(spark, readings, str(tmp_path / "stored"))
+    assert sorted(((r.anyo, r.mes) for r in stored.collect()), key=str) == sorted(keys, key=str)
 
 
 @pytest.mark.parametrize("files_per_month", [None, 3])

@@ -40,8 +40,20 @@ def period_month(periodo: Column) -> Column:
 
 
 def digits_to_int(text: Column) -> Column:
-    """A partition key as an integer: optional sign and ASCII digits; NULL otherwise ('09' is 9)."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]{1,9}\z"), text.cast("int")).otherwise(F.lit(None).cast("int"))
+    """A partition key as an integer: optional sign and ASCII digits ('09' is 9).
+
+    NULL for other text and for numbers outside the integer range.
+    """
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
+
+
+def is_zero(number: Column) -> Column:
+    """True for 0.0 and -0.0.
+
+    A range rather than ``= 0``: Parquet skips row groups by their least and greatest value,
+    and its equality test takes a group of only -0.0 as one without 0.0.
+    """
+    return number.between(F.lit(-0.0), F.lit(0.0))
 
 
 def round_half_up(col: Column, places: int) -> Column:

@@ -8,7 +8,6 @@ character offsets of the original text.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -16,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from wattline.llm.words import PLAIN, plain_words, texts
+from wattline.llm.text_columns import add_from_text
+from wattline.llm.words import PLAIN, plain_words
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -43,23 +43,17 @@ def find_passages(
         raise ValueError(f"the benchmark has {chars} characters, more than {max_benchmark_chars}")
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text").collect()
     shared = documents.sparkSession.sparkContext.broadcast(sorted((i or "", t) for i, t in items))
-    names = ("n_words", "n_hit", "items", "spans")
-    kept = [c for c in documents.columns if c.lower() not in names]
-    rows = documents.select(*(F.col(f"`{c}`") for c in kept))
-    schema = rows.limit(0).select("*", *(F.lit(None).cast(t).alias(n) for n, t in zip(
-        names, ("long", "long", "array<string>", "array<struct<start:long,end:long>>")))).schema
+    spans = "array<struct<start:long,end:long>>"
+    added = {
+        "n_words": ("long", pa.int64()), "n_hit": ("long", pa.int64()),
+        "items": ("array<string>", pa.list_(pa.string())), "spans": (spans, SPANS),
+    }
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         automaton = _automaton(shared, window)
-        for batch in batches:
-            found = [_scan(t, automaton) for t in texts(batch["text"])]
-            columns = [
-                pa.array([f[i] for f in found], t)
-                for i, t in enumerate((pa.int64(), pa.int64(), pa.list_(pa.string()), SPANS))
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names])
-
-    return rows.mapInArrow(scan, schema)
+        return lambda text: _scan(text, automaton)
+
+    return add_from_text(documents, "text", added, start)
 
 
 @lru_cache(maxsize=1)

@@ -131,7 +131,7 @@ def score_texts(documents: DataFrame, training: str, vocabulary: bytes, frequent
     names = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [c for c in documents.columns if c.lower() not in (*names, "text")]
     inner = [f"c{i}" for i in range(len(kept))]
-    rows = documents.select(*(F.col(f"`{c}`").alias(i) for c, i in zip(kept, inner)), F.xxhash64(*kept, "text").alias("row_key"), "text")
+    rows = documents.select(*(F.col(f"`{c}`").alias(i) for c, i in zip(kept, inner)), F.xxhash64(*(F.col(f"`{c}`") for c in kept), "text").alias("row_key"), "text")
     partial = "n_tokens long, n_known long, base_score double, score double, rare array<struct<word:binary,n:long>>"
     columns = [f.split()[0] for f in partial.split(", ")]
     schema = rows.drop("text").limit(0).select("*", *(F.lit(None).cast(t).alias(n) for n, t in (f.split(" ", 1) for f in partial.split(", ")))).schema

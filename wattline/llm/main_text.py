@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from html import unescape
 from math import e, log
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
+
+from wattline.llm.text_columns import add_from_text
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -170,12 +171,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     An input column named ``text`` is replaced.
     """
-    rows = pages.select(*(F.col(f"`{c}`") for c in pages.columns if c.lower() != "text"))
-    schema = rows.limit(0).select("*", F.lit(None).cast("string").alias("text")).schema
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([main_text(h or "") for h in batch["html"].to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "text"])
-
-    return rows.mapInArrow(extract, schema)
+    return add_from_text(pages, "html", {"text": ("string", pa.string())}, lambda: lambda html: (main_text(html.decode()),))

@@ -8,13 +8,12 @@ binomial tail, and only those proven to reject a limited share of good documents
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from math import exp, lgamma, log, log1p
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from wattline.llm.words import texts
+from wattline.llm.text_columns import add_from_text
 
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
@@ -37,16 +36,7 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     earlier one) and ``n_repeat_words`` (words in runs of three that occur twice or more in the
     text).  Input columns with those names are replaced.
     """
-    rows = documents.select(*(F.col(f"`{c}`") for c in documents.columns if c.lower() not in COUNTS))
-    schema = rows.limit(0).select("*", *(F.lit(None).cast("long").alias(c) for c in COUNTS)).schema
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_counts(t) for t in texts(batch["text"])]
-            added = [pa.array([f[i] for f in found], pa.int64()) for i in range(len(COUNTS))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *COUNTS])
-
-    return rows.mapInArrow(measure, schema)
+    return add_from_text(documents, "text", {c: ("long", pa.int64()) for c in COUNTS}, lambda: _counts)
 
 
 def _counts(text: bytes) -> tuple[int, ...]:

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from wattline.llm.words import LOWER, texts
+from wattline.llm.text_columns import add_from_text
+from wattline.llm.words import LOWER
 
 SENTENCE_END = re.compile(rb"[.!?\n]+")
 STEM_BYTES = 5
@@ -92,21 +92,15 @@ def score_toxicity(documents: DataFrame, weights: Weights) -> DataFrame:
     character positions with that probability.  An empty or null text counts as one empty
     sentence.  Input columns with those names are replaced.
     """
-    names = ("score", "offending")
-    rows = documents.select(*(F.col(f"`{c}`") for c in documents.columns if c.lower() not in names))
-    spans = "array<struct<start:long,end:long,score:double>>"
-    schema = rows.limit(0).select("*", F.lit(None).cast("double").alias("score"), F.lit(None).cast(spans).alias("offending")).schema
     shared = documents.sparkSession.sparkContext.broadcast(weights)
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
+    added = {"score": ("double", pa.float64()), "offending": ("array<struct<start:long,end:long,score:double>>", kind)}
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         model = shared.value
-        for batch in batches:
-            found = [_score(t, model) for t in texts(batch["text"])]
-            added = [pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], kind)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *names])
+        return lambda text: _score(text, model)
 
-    return rows.mapInArrow(score, schema)
+    return add_from_text(documents, "text", added, start)
 
 
 def _sentences(text: bytes) -> list[bytes]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.measures import (
     digits_to_int,
+    is_zero,
     left_to_right_sum,
     lenient_double,
     period_month,
@@ -109,9 +110,9 @@ def reactive_hourly_long(readings: DataFrame) -> DataFrame:
 def zero_consumption_rows(readings: DataFrame) -> DataFrame:
     """Readings whose daily active total is exactly zero (-0.0 too; NULL and NaN are not).
 
-    A plain comparison, so Spark pushes it into the Parquet scan.
+    A plain range, so Spark pushes it into the Parquet scan.
     """
-    return readings.where(F.col(ACTIVE_TOTAL) == 0)
+    return readings.where(is_zero(F.col(ACTIVE_TOTAL)))
 
 
 __all__ = [

@@ -46,9 +46,9 @@ def run_notebook(
 def notebook_summary(
     spark: SparkSession, table: str, view: str = "consumo", partitioned: bool | None = None
 ) -> DataFrame:
-    """One row per notebook step (profile and the ten reports) with the number of result rows."""
+    """Every result row of the profile and the ten reports: ``step``, ``report`` and the row as JSON."""
     steps = [
-        result.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i).alias("step"), F.lit(name).alias("report"), "rows")
+        result.select(F.lit(i).alias("step"), F.lit(name).alias("report"), F.to_json(F.struct("*")).alias("row"))
         for i, (name, result) in enumerate(run_notebook(spark, table, view, partitioned).items(), start=1)
     ]
     return reduce(DataFrame.unionByName, steps)

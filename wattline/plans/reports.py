@@ -28,6 +28,7 @@ from wattline.functions.measures import (
     BAND_BOUNDS,
     band_label,
     exact_percent,
+    is_zero,
     kwh,
     ratio_percent,
     round_half_up,
@@ -332,7 +333,7 @@ def inactive_meters(readings: DataFrame, k: int = 10) -> DataFrame:
 
     The zero test is pushed into the Parquet scan.  One zero reading qualifies a group.
     """
-    zero = readings.where(F.col(ACTIVE_TOTAL) == 0)
+    zero = readings.where(is_zero(F.col(ACTIVE_TOTAL)))
     counts = zero.groupBy(*METER_GROUP).agg(_rows().alias("registros_sin_consumo"))
     return counts.orderBy(F.desc("registros_sin_consumo"), *METER_GROUP).limit(k)
 
@@ -343,7 +344,7 @@ def monthly_inactive_rows(readings: DataFrame) -> DataFrame:
     Distinct meters are counted in two grouped steps, (month, cups) then month, so no
     group of meter ids is ever held in one place.
     """
-    zero = readings.where(F.col(ACTIVE_TOTAL) == 0)
+    zero = readings.where(is_zero(F.col(ACTIVE_TOTAL)))
     per_meter = zero.groupBy(*PERIOD, "cups").agg(_rows().alias("n"))
     out = per_meter.groupBy(*PERIOD).agg(
         F.sum("n").cast("long").alias("registros_sin_consumo"), F.count("cups").alias("meters")

@@ -1,31 +1,8 @@
 -- hourly_peak_valley: reference SQL (DuckDB dialect) over the tables registered as views.
-SELECT hora,
+SELECT 'h' || lpad(substr(measure, 2), 2, '0') AS hora,
        CASE WHEN isnan(max(v)) OR isinf(max(v)) THEN max(v) ELSE CAST(ROUND(CAST(CAST(max(v) AS VARCHAR) AS DECIMAL(38,18)), 1) AS DOUBLE) END AS pico_wh,
        CASE WHEN isnan(min(v)) OR isinf(min(v)) THEN min(v) ELSE CAST(ROUND(CAST(CAST(min(v) AS VARCHAR) AS DECIMAL(38,18)), 1) AS DOUBLE) END AS valle_wh,
        CASE WHEN isnan(avg(v)) OR isinf(avg(v)) THEN avg(v) ELSE CAST(ROUND(CAST(CAST(avg(v) AS VARCHAR) AS DECIMAL(38,18)), 1) AS DOUBLE) END AS media_wh
-FROM (SELECT 'h01' AS hora, h1 AS v FROM meter_readings
-  UNION ALL SELECT 'h02' AS hora, h2 AS v FROM meter_readings
-  UNION ALL SELECT 'h03' AS hora, h3 AS v FROM meter_readings
-  UNION ALL SELECT 'h04' AS hora, h4 AS v FROM meter_readings
-  UNION ALL SELECT 'h05' AS hora, h5 AS v FROM meter_readings
-  UNION ALL SELECT 'h06' AS hora, h6 AS v FROM meter_readings
-  UNION ALL SELECT 'h07' AS hora, h7 AS v FROM meter_readings
-  UNION ALL SELECT 'h08' AS hora, h8 AS v FROM meter_readings
-  UNION ALL SELECT 'h09' AS hora, h9 AS v FROM meter_readings
-  UNION ALL SELECT 'h10' AS hora, h10 AS v FROM meter_readings
-  UNION ALL SELECT 'h11' AS hora, h11 AS v FROM meter_readings
-  UNION ALL SELECT 'h12' AS hora, h12 AS v FROM meter_readings
-  UNION ALL SELECT 'h13' AS hora, h13 AS v FROM meter_readings
-  UNION ALL SELECT 'h14' AS hora, h14 AS v FROM meter_readings
-  UNION ALL SELECT 'h15' AS hora, h15 AS v FROM meter_readings
-  UNION ALL SELECT 'h16' AS hora, h16 AS v FROM meter_readings
-  UNION ALL SELECT 'h17' AS hora, h17 AS v FROM meter_readings
-  UNION ALL SELECT 'h18' AS hora, h18 AS v FROM meter_readings
-  UNION ALL SELECT 'h19' AS hora, h19 AS v FROM meter_readings
-  UNION ALL SELECT 'h20' AS hora, h20 AS v FROM meter_readings
-  UNION ALL SELECT 'h21' AS hora, h21 AS v FROM meter_readings
-  UNION ALL SELECT 'h22' AS hora, h22 AS v FROM meter_readings
-  UNION ALL SELECT 'h23' AS hora, h23 AS v FROM meter_readings
-  UNION ALL SELECT 'h24' AS hora, h24 AS v FROM meter_readings) AS long_form
+FROM meter_readings UNPIVOT INCLUDE NULLS (v FOR measure IN (h1, h2, h3, h4, h5, h6, h7, h8, h9, h10, h11, h12, h13, h14, h15, h16, h17, h18, h19, h20, h21, h22, h23, h24))
 GROUP BY hora
 ORDER BY hora

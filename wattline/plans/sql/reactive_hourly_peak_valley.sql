@@ -1,31 +1,8 @@
 -- reactive_hourly_peak_valley: reference SQL (DuckDB dialect) over the tables registered as views.
-SELECT hora,
+SELECT 'r' || lpad(substr(measure, 2), 2, '0') AS hora,
        CASE WHEN isnan(max(v)) OR isinf(max(v)) THEN max(v) ELSE CAST(ROUND(CAST(CAST(max(v) AS VARCHAR) AS DECIMAL(38,18)), 1) AS DOUBLE) END AS pico_varh,
        CASE WHEN isnan(min(v)) OR isinf(min(v)) THEN min(v) ELSE CAST(ROUND(CAST(CAST(min(v) AS VARCHAR) AS DECIMAL(38,18)), 1) AS DOUBLE) END AS valle_varh,
        CASE WHEN isnan(avg(v)) OR isinf(avg(v)) THEN avg(v) ELSE CAST(ROUND(CAST(CAST(avg(v) AS VARCHAR) AS DECIMAL(38,18)), 1) AS DOUBLE) END AS media_varh
-FROM (SELECT 'r01' AS hora, r1 AS v FROM meter_readings
-  UNION ALL SELECT 'r02' AS hora, r2 AS v FROM meter_readings
-  UNION ALL SELECT 'r03' AS hora, r3 AS v FROM meter_readings
-  UNION ALL SELECT 'r04' AS hora, r4 AS v FROM meter_readings
-  UNION ALL SELECT 'r05' AS hora, r5 AS v FROM meter_readings
-  UNION ALL SELECT 'r06' AS hora, r6 AS v FROM meter_readings
-  UNION ALL SELECT 'r07' AS hora, r7 AS v FROM meter_readings
-  UNION ALL SELECT 'r08' AS hora, r8 AS v FROM meter_readings
-  UNION ALL SELECT 'r09' AS hora, r9 AS v FROM meter_readings
-  UNION ALL SELECT 'r10' AS hora, r10 AS v FROM meter_readings
-  UNION ALL SELECT 'r11' AS hora, r11 AS v FROM meter_readings
-  UNION ALL SELECT 'r12' AS hora, r12 AS v FROM meter_readings
-  UNION ALL SELECT 'r13' AS hora, r13 AS v FROM meter_readings
-  UNION ALL SELECT 'r14' AS hora, r14 AS v FROM meter_readings
-  UNION ALL SELECT 'r15' AS hora, r15 AS v FROM meter_readings
-  UNION ALL SELECT 'r16' AS hora, r16 AS v FROM meter_readings
-  UNION ALL SELECT 'r17' AS hora, r17 AS v FROM meter_readings
-  UNION ALL SELECT 'r18' AS hora, r18 AS v FROM meter_readings
-  UNION ALL SELECT 'r19' AS hora, r19 AS v FROM meter_readings
-  UNION ALL SELECT 'r20' AS hora, r20 AS v FROM meter_readings
-  UNION ALL SELECT 'r21' AS hora, r21 AS v FROM meter_readings
-  UNION ALL SELECT 'r22' AS hora, r22 AS v FROM meter_readings
-  UNION ALL SELECT 'r23' AS hora, r23 AS v FROM meter_readings
-  UNION ALL SELECT 'r24' AS hora, r24 AS v FROM meter_readings) AS long_form
+FROM meter_readings UNPIVOT INCLUDE NULLS (v FOR measure IN (r1, r2, r3, r4, r5, r6, r7, r8, r9, r10, r11, r12, r13, r14, r15, r16, r17, r18, r19, r20, r21, r22, r23, r24))
 GROUP BY hora
 ORDER BY hora
