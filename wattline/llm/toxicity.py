@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from wattline.llm.text_columns import add_from_text
-from wattline.llm.words import LOWER
+from wattline.llm.words import PLAIN
 
+#: Lower-cases A-Z and turns punctuation into spaces, but for the marks that end sentences.
+WORDS = bytes(b if chr(b) in ".!?\n" else c for b, c in enumerate(PLAIN))
 SENTENCE_END = re.compile(rb"[.!?\n]+")
 STEM_BYTES = 5
 STEM = b" "
@@ -104,7 +106,7 @@ def score_toxicity(documents: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _sentences(text: bytes) -> list[bytes]:
-    return SENTENCE_END.split(text.translate(LOWER))
+    return SENTENCE_END.split(text.translate(WORDS))
 
 
 def _telling(bags: list[list[bytes]], toxic: np.ndarray, most: int) -> list[bytes]:
