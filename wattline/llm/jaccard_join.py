@@ -46,7 +46,7 @@ def _sketch(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def similar_groups(documents: DataFrame, percent: int = 75, width: int = 5, frequent: int = 100_000) -> DataFrame:
+def similar_groups(documents: DataFrame, percent: int = 75, width: int = 5, frequent: int = 100_000, filter_bits: int = 25) -> DataFrame:
     """Group documents whose n-gram sets are similar, directly or through others.
 
     ``documents`` has ``doc_id`` and ``text``.  Two documents link where the intersection of
@@ -55,27 +55,30 @@ def similar_groups(documents: DataFrame, percent: int = 75, width: int = 5, freq
     document.  Documents without words link with nothing.  Equal sets are compared once.
 
     ``frequent`` bounds the list of frequent n-grams sent to every task.  It only sets their
-    order, never which pairs are found.
+    order, never which pairs are found.  ``2 ** filter_bits`` bits tell tasks which documents
+    are in a pair to verify; more documents than that only mean that more sets are moved.
     """
-    rows = documents.select("doc_id", "text")
-    common = _frequent_shingles(rows, width, frequent)
-    sets = staged(_describe(rows, width), "shingle-sets")
-    shared = staged(_shared_columns(rows, width, percent, common), "shared-shingles")
-    members = staged(_member_sets(rows, shared, sets, width), "member-sets")
-
-    none = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    links, groups = none, members.select("set_id", F.col("set_id").alias("group"))
+    slot = F.xxhash64("doc_id").bitwiseAND((1 << filter_bits) - 1)
+    rows = documents.select("doc_id", "text", slot.alias("slot"))
+    described = staged(_describe(rows, width, percent, _frequent_shingles(rows, width, frequent)), "shingle-sets")
+    sets = staged(
+        described.where("n_shingles > 0")
+        .groupBy("set_id")
+        .agg(F.min("slot").alias("slot"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")),
+        "distinct-sets",
+    )
+    shared = staged(_shared_columns(described), "shared-shingles")
+
+    links, groups = None, None
     # First compare each set with one set of every column.  That joins most groups of copies,
     # and pairs within a group need no further look.
     for turn in (1, 2, None):
-        open_columns = _open_columns(shared, groups)
-        pairs = _pairs_with_one(open_columns, turn) if turn else _remaining_pairs(open_columns, members, percent)
-        found = staged(_verify(pairs, members, percent), "similar-pairs")
-        links = links.unionByName(found)
-        groups = members.select("set_id").join(connected(links), F.col("set_id") == F.col("node"), "left").select(
-            "set_id", F.coalesce("component", "set_id").alias("group")
-        )
-    labelled = sets.join(groups, "set_id", "left").select(
+        open_columns = _open_columns(shared, groups) if groups else shared.withColumn("group", F.col("set_id"))
+        pairs = _pairs_with_one(open_columns, turn) if turn else _remaining_pairs(open_columns, sets, percent)
+        found = staged(_verify(pairs, sets, rows, width, percent, filter_bits), "similar-pairs")
+        links = links.unionByName(found) if links else found
+        groups = connected(links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
+    labelled = described.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("group", "set_id").alias("group"),
     )
     smallest = staged(labelled.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id")), "smallest-ids")
@@ -107,78 +110,57 @@ def _frequent_shingles(rows: DataFrame, width: int, most: int) -> np.ndarray:
     return np.array([s for s, _ in reversed(top)], np.int64).view(np.uint64)
 
 
-def _describe(rows: DataFrame, width: int) -> DataFrame:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(t, width) for t in texts(batch["text"])]
-            columns = [batch["doc_id"], pa.array(map(len, found), pa.int64()), pa.array(map(_set_id, found), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
-
-    return rows.mapInArrow(describe, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long")
-
+def _describe(rows: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
+    """Size, number and sketch of each document's set, and the matrix's leading columns in it.
 
-def _shared_columns(rows: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Entries of the matrix's leading columns, for columns with two sets or more."""
+    A task gives the columns of equal sets once.
+    """
     shared = rows.sparkSession.sparkContext.broadcast((np.sort(common), np.argsort(common)))
 
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lead(found: np.ndarray) -> np.ndarray:
         ordered, ranks = shared.value
+        at = np.minimum(np.searchsorted(ordered, found), max(len(ordered) - 1, 0))
+        late = ordered[at] == found if len(ordered) else np.zeros(len(found), bool)
+        first = np.concatenate((found[~late], found[late][np.argsort(ranks[at[late]])]))
+        return first[: len(found) + (-percent * len(found) // 100) + 1].view(np.int64)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            ids, columns = [], []
-            for text in texts(batch["text"]):
-                found = shingles(text, width)
-                set_id = _set_id(found)
-                if not len(found) or set_id in seen:
-                    continue
+            found = [shingles(t, width) for t in texts(batch["text"])]
+            ids, leads = [_set_id(f) for f in found], []
+            for set_id, members in zip(ids, found):
+                leads.append(None if set_id in seen or not len(members) else lead(members))
                 if len(seen) < FLUSH:
                     seen.add(set_id)
-                at = np.minimum(np.searchsorted(ordered, found), max(len(ordered) - 1, 0))
-                late = ordered[at] == found if len(ordered) else np.zeros(len(found), bool)
-                first = np.concatenate((found[~late], found[late][np.argsort(ranks[at[late]])]))
-                first = first[: len(found) + (-percent * len(found) // 100) + 1]
-                columns.append(first)
-                ids.append(np.full(len(first), set_id))
-            if ids:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(columns).view(np.int64)), pa.array(np.concatenate(ids))], ["shingle", "set_id"]
-                )
+            columns = [
+                pa.array(map(len, found), pa.int64()), pa.array(ids, pa.int64()),
+                pa.array([_sketch(f) for f in found], pa.list_(pa.int64())), pa.array(leads, pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["slot"], *columns], ["doc_id", "slot", "n_shingles", "set_id", "sketch", "lead"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(describe, f"doc_id {kind}, slot long, n_shingles long, set_id long, sketch array<long>, lead array<long>")
+
 
+def _shared_columns(described: DataFrame) -> DataFrame:
+    """Entries of the matrix's leading columns, for columns with two sets or more."""
     column = Window.partitionBy("shingle")
-    entries = rows.select("text").mapInArrow(lead, "shingle long, set_id long")
     return (
-        entries.select("shingle", "set_id", F.min("set_id").over(column).alias("low"), F.max("set_id").over(column).alias("high"))
+        described.select("set_id", F.explode("lead").alias("shingle"))
+        .select("shingle", "set_id", F.min("set_id").over(column).alias("low"), F.max("set_id").over(column).alias("high"))
         .where("low <> high")
         .select("shingle", "set_id")
         .distinct()
     )
 
 
-def _member_sets(rows: DataFrame, shared: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    """Every set of a shared column once, with its members, size and sketch."""
-    one = sets.join(shared.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(t, width) for t in texts(batch["text"])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(map(_set_id, found), pa.int64()), pa.array(map(len, found), pa.int64()),
-                    pa.array([f.tobytes() for f in found], pa.binary()), pa.array([_sketch(f) for f in found], pa.list_(pa.int64())),
-                ],
-                ["set_id", "size", "members", "sketch"],
-            )
-
-    # The set is worked out again, as several texts may have the same doc_id.
-    texts_ = rows.join(one, "doc_id").select("text")
-    return texts_.mapInArrow(describe, "set_id long, size long, members binary, sketch array<long>").dropDuplicates(["set_id"])
-
-
 def _open_columns(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Entries of columns whose sets are in two groups or more."""
     column = Window.partitionBy("shingle")
     return (
-        shared.join(groups, "set_id")
+        shared.join(groups, "set_id", "left")
+        .withColumn("group", F.coalesce("group", "set_id"))
         .withColumns({"low": F.min("group").over(column), "high": F.max("group").over(column)})
         .where("low <> high")
         .select("shingle", "set_id", "group")
@@ -191,9 +173,9 @@ def _pairs_with_one(entries: DataFrame, turn: int) -> DataFrame:
     return entries.withColumn("one", one).where("group <> one.group").select(F.col("set_id").alias("a"), F.col("one.set_id").alias("b")).distinct()
 
 
-def _remaining_pairs(entries: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs of one column and different groups whose sizes and sketches allow a link."""
-    full = staged(entries.join(members.select("set_id", "size", "sketch"), "set_id"), "open-columns")
+    full = staged(entries.join(sets.drop("slot"), "set_id"), "open-columns")
     a, b = full.alias("a"), full.alias("b")
     close = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.group") != F.col("b.group"))
     return a.join(b, close & _may_link(percent)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
@@ -209,8 +191,33 @@ def _may_link(percent: int) -> Column:
     )
 
 
-def _verify(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Count the overlap of each pair and keep those that link."""
+def _verify(pairs: DataFrame, sets: DataFrame, rows: DataFrame, width: int, percent: int, filter_bits: int) -> DataFrame:
+    """Count the overlap of each pair and keep those that link.
+
+    Sizes and sketches rule out most pairs, so that only sets of the others are moved.
+    """
+    a, b = sets.alias("a"), sets.alias("b")
+    close = staged(
+        pairs.alias("p")
+        .join(a, F.col("p.a") == F.col("a.set_id"))
+        .join(b, (F.col("p.b") == F.col("b.set_id")) & _may_link(percent))
+        .select("p.a", "p.b", F.array("a.slot", "b.slot").alias("slots")),
+        "close-pairs",
+    )
+    wanted = rows.sparkSession.sparkContext.broadcast(_bits(close.select(F.explode("slots").alias("slot")), filter_bits))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, seen = wanted.value, set()
+        for batch in batches:
+            slot = batch["slot"].to_numpy()
+            part = batch.filter(pa.array(bits[slot >> 3] >> (slot & 7) & 1 == 1))
+            found = {_set_id(f): f for f in (shingles(t, width) for t in texts(part["text"]))}
+            new = {i: f for i, f in found.items() if i not in seen}
+            if len(seen) < FLUSH:
+                seen.update(new)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(new, pa.int64()), pa.array([f.tobytes() for f in new.values()], pa.binary())], ["set_id", "members"]
+            )
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,11 +228,20 @@ def _verify(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    a, b = members.alias("a"), members.alias("b")
+    members = rows.select("slot", "text").mapInArrow(gather, "set_id long, members binary").dropDuplicates(["set_id"])
     both = (
-        pairs.alias("p")
-        .join(a, F.col("p.a") == F.col("a.set_id"))
-        .join(b, (F.col("p.b") == F.col("b.set_id")) & _may_link(percent))
-        .select("p.a", "p.b", F.col("a.members").alias("x"), F.col("b.members").alias("y"))
+        close.join(members.select(F.col("set_id").alias("a"), F.col("members").alias("x")), "a")
+        .join(members.select(F.col("set_id").alias("b"), F.col("members").alias("y")), "b")
+        .select("a", "b", "x", "y")
     )
     return both.mapInArrow(overlap, "a long, b long")
+
+
+def _bits(slots: DataFrame, filter_bits: int) -> np.ndarray:
+    """A bit for each of ``2 ** filter_bits`` numbers, set for those in ``slots``."""
+    low = F.col("slot").bitwiseAND(32767)
+    parts = slots.groupBy(F.shiftright("slot", 15).alias("part")).agg(F.bitmap_construct_agg(low).alias("bits")).collect()
+    bits = np.zeros(max(1 << filter_bits, 32768) // 8, np.uint8)
+    for part, found in parts:
+        bits[part * 4096 : part * 4096 + 4096] = np.frombuffer(found, np.uint8)
+    return bits
