@@ -49,6 +49,16 @@ def test_similar_groups_equal_all_pairs(documents, texts):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("sizes", [(3000, 3000), (5000, 4000), (2100, 2000)])
+def test_long_sketches_rule_out_unlike_sets_but_never_exceed_the_true_difference(sizes):
+    rng = np.random.default_rng(1)
+    common = rng.integers(0, 2**63, 1500).astype(np.uint64)
+    a, b = (np.unique(np.append(common, rng.integers(0, 2**63, n - 1500).astype(np.uint64))) for n in sizes)
+    found = jaccard_join._least_difference(jaccard_join._long_sketch(a), jaccard_join._long_sketch(b))
+    assert found <= len(np.setxor1d(a, b))
+    assert found * 175 > sum(sizes) * 25
+
+
 def test_repeated_passages_equal_all_windows(documents, texts):
     length = 400
     encoded = [(t or "").encode() for t in texts]

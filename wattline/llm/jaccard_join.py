@@ -40,10 +40,30 @@ def _set_id(found: np.ndarray) -> int:
     return int(mix(found + np.uint64(len(found))).sum().astype(np.int64)) if len(found) else 0
 
 
+def _parities(found: np.ndarray, bits: int) -> np.ndarray:
+    """Whether 0, 2, ... or 1, 3, ... members fall on each bit.
+
+    Two sets differ in at least as many members as their parities in bits.
+    """
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
 def _sketch(found: np.ndarray) -> np.ndarray:
-    """1024 parities.  Two sets differ in at least as many members as their sketches in bits."""
-    odd = np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return _parities(found, 64 * SKETCH_WORDS).view(np.int64)
+
+
+def _long_sketch(found: np.ndarray) -> bytes | None:
+    """Of large sets, a bit or two for each member, as the short sketch tells them apart no more."""
+    return _parities(found, 1 << len(found).bit_length()).tobytes() if len(found) > 64 * SKETCH_WORDS else None
+
+
+def _least_difference(x: bytes, y: bytes) -> int:
+    """Bits in which two long sketches differ; the longer is folded to the length of the other."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def similar_groups(documents: DataFrame, percent: int = 75, width: int = 5, frequent: int = 100_000, filter_bits: int = 25) -> DataFrame:
@@ -64,7 +84,7 @@ def similar_groups(documents: DataFrame, percent: int = 75, width: int = 5, freq
     sets = staged(
         described.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min("slot").alias("slot"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")),
+        .agg(F.min("slot").alias("slot"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"), F.first("long_sketch").alias("long_sketch")),
         "distinct-sets",
     )
     shared = staged(_shared_columns(described), "shared-shingles")
@@ -135,12 +155,14 @@ def _describe(rows: DataFrame, width: int, percent: int, common: np.ndarray) ->
                     seen.add(set_id)
             columns = [
                 pa.array(map(len, found), pa.int64()), pa.array(ids, pa.int64()),
-                pa.array([_sketch(f) for f in found], pa.list_(pa.int64())), pa.array(leads, pa.list_(pa.int64())),
+                pa.array([_sketch(f) for f in found], pa.list_(pa.int64())), pa.array(map(_long_sketch, found), pa.binary()),
+                pa.array(leads, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["slot"], *columns], ["doc_id", "slot", "n_shingles", "set_id", "sketch", "lead"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["slot"], *columns], [n.split()[0] for n in fields.split(", ")])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(describe, f"doc_id {kind}, slot long, n_shingles long, set_id long, sketch array<long>, lead array<long>")
+    fields = f"doc_id {kind}, slot long, n_shingles long, set_id long, sketch array<long>, long_sketch binary, lead array<long>"
+    return rows.mapInArrow(describe, fields)
 
 
 def _shared_columns(described: DataFrame) -> DataFrame:
@@ -175,7 +197,7 @@ def _pairs_with_one(entries: DataFrame, turn: int) -> DataFrame:
 
 def _remaining_pairs(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs of one column and different groups whose sizes and sketches allow a link."""
-    full = staged(entries.join(sets.drop("slot"), "set_id"), "open-columns")
+    full = staged(entries.join(sets.select("set_id", "size", "sketch"), "set_id"), "open-columns")
     a, b = full.alias("a"), full.alias("b")
     close = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.group") != F.col("b.group"))
     return a.join(b, close & _may_link(percent)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
@@ -196,14 +218,26 @@ def _verify(pairs: DataFrame, sets: DataFrame, rows: DataFrame, width: int, perc
 
     Sizes and sketches rule out most pairs, so that only sets of the others are moved.
     """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [
+                x is None or y is None or _least_difference(x, y) * (100 + percent) <= sizes * (100 - percent)
+                for x, y, sizes in zip(*(batch[c].to_pylist() for c in ("x", "y", "sizes")))
+            ]
+            yield batch.select(["a", "b", "slots"]).filter(pa.array(keep, pa.bool_()))
+
     a, b = sets.alias("a"), sets.alias("b")
-    close = staged(
+    sketched = (
         pairs.alias("p")
         .join(a, F.col("p.a") == F.col("a.set_id"))
         .join(b, (F.col("p.b") == F.col("b.set_id")) & _may_link(percent))
-        .select("p.a", "p.b", F.array("a.slot", "b.slot").alias("slots")),
-        "close-pairs",
+        .select(
+            "p.a", "p.b", F.array("a.slot", "b.slot").alias("slots"), (F.col("a.size") + F.col("b.size")).alias("sizes"),
+            F.col("a.long_sketch").alias("x"), F.col("b.long_sketch").alias("y"),
+        )
     )
+    close = staged(sketched.mapInArrow(compare, "a long, b long, slots array<long>"), "close-pairs")
     wanted = rows.sparkSession.sparkContext.broadcast(_bits(close.select(F.explode("slots").alias("slot")), filter_bits))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
