@@ -79,8 +79,10 @@ class Lattice:
     def __init__(self, subwords: dict[str, float]):
         self.end = subwords[""] / log(10)
         self.bytes = [subwords.get(f"<0x{b:02X}>", log(1e-9)) for b in range(256)]
-        self.subwords = {p: v for p, v in subwords.items() if p and not re.fullmatch(r"<0x..>", p)}
+        # A word has its start mark in front only, so subwords with other marks never fit.
+        self.subwords = {p: v for p, v in subwords.items() if p and START not in p[1:] and not re.fullmatch(r"<0x..>", p)}
         self.longest = max(map(len, self.subwords), default=1)
+        self.spelled: dict[str, float] = {}
 
     def score(self, word: bytes) -> float:
         """Forward recursion: ``reached[j]`` sums over all ways to cut the first j characters."""
@@ -94,12 +96,17 @@ class Lattice:
                 for start in range(max(0, end - self.longest), end)
                 if (piece := text[start:end]) in self.subwords
             ]
-            # A character can always be written as its bytes.
-            ways.append(reached[-1] + sum(self.bytes[b] for b in text[end - 1].encode()))
+            ways.append(reached[-1] + self._spell(text[end - 1]))
             most = max(ways)
-            reached.append(most + log(sum(exp(w - most) for w in ways)))
+            reached.append(most + log(sum([exp(w - most) for w in ways])))
         return reached[-1] / log(10)
 
+    def _spell(self, character: str) -> float:
+        """Any character can be written as its bytes."""
+        if character not in self.spelled:
+            self.spelled[character] = sum(self.bytes[b] for b in character.encode())
+        return self.spelled[character]
+
 
 def score_texts(documents: DataFrame, training: str, vocabulary: bytes, frequent: int = 200_000) -> DataFrame:
     """Score every ``text`` with the subword model and with plain smoothed word frequencies.
