@@ -124,6 +124,38 @@ def test_published_offsets_are_dense_per_partition(spark, data_root):
         assert sorted(offsets) == list(range(len(offsets)))
     assert len(messages) == lines.count()
 
+    publish_files(lines.limit(20), topic)
+    places = [(m.topic, m.partition, m.offset) for m in read_messages(spark, topic).collect()]
+    assert len(places) == len(set(places)) == len(messages) + 20
+
+
+def test_failed_writes_are_tried_again_three_times():
+    from wattline.sources.broker import try_again
+
+    tries = []
+
+    def write(failures):
+        tries.append(1)
+        if len(tries) <= failures:
+            raise OSError("made up for the test")
+
+    try_again(lambda: write(3))
+    assert len(tries) == 4
+    tries.clear()
+    with pytest.raises(OSError):
+        try_again(lambda: write(4))
+    assert len(tries) == 4
+
+
+def test_audit_and_ingest_each_see_every_message(spark, data_root):
+    from wattline.sources.tables import read_messages
+
+    data_dir = str(data_root / "odd")
+    sent = read_messages(spark, jobs.table_path(data_dir, jobs.MESSAGES))
+    assert jobs.stream_ingest(spark, data_dir).count() == sent.count()
+    audited = Counter(map(tuple, jobs.topic_audit(spark, data_dir).collect()))
+    assert audited == Counter(map(tuple, topic_audit(sent).collect()))
+
 
 def brute_late(rows: list[tuple]) -> set[tuple]:
     """Plain-Python late messages: (topic, partition, offset, anyo, mes, newest_anyo, newest_mes, late)."""

@@ -29,8 +29,8 @@ from wattline.operators.readings import typed_partition_keys
 from wattline.operators.readings import zero_consumption_rows as _zero_consumption_rows
 from wattline.plans import reports
 from wattline.plans.notebook import notebook_summary
-from wattline.schema import ENVELOPE_SCHEMA, LINES_SCHEMA
-from wattline.sources.broker import publish_files, read_envelope_stream, start_positions
+from wattline.schema import DEFAULT_TOPIC, ENVELOPE_SCHEMA, LINES_SCHEMA
+from wattline.sources.broker import publish_files, publish_kafka, read_envelope_stream, read_kafka, start_positions
 from wattline.sources.broker import audit_source_options, ingest_source_options
 from wattline.sources.tables import (
     partitioned_write as _partitioned_write,
@@ -42,7 +42,7 @@ from wattline.sources.tables import (
     register_view,
 )
 from wattline.sources.workspace import run_folder
-from wattline.streaming.ingest import ingest_files, messages_to_readings, start_line_ingest, start_message_ingest
+from wattline.streaming.ingest import ingest_files, messages_to_readings, start_line_ingest, start_message_ingest, start_topic_audit
 from wattline.streaming.running import start_running_report
 
 READINGS = "meter_readings"
@@ -326,15 +326,25 @@ def file_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored_readings(spark, f"{folder}/table")
 
 
-def publish_lines(spark: SparkSession, data_dir: str, n: int = 50000) -> DataFrame:
-    """Cap and send the export lines to the topic stand-in, then read what the topic holds."""
-    topic = run_folder(spark, "topic")
-    publish_files(_cap_records(_lines(spark, data_dir), n), topic)
-    sent = read_messages(spark, topic)
+def publish_lines(
+    spark: SparkSession, data_dir: str, n: int | None = 50000, servers: str | None = None, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
+    """Cap and send the export lines to a topic, then read what the topic holds.
+
+    The topic is on the Kafka ``servers``, or in a new Parquet folder where none are given.
+    """
+    lines = _cap_records(_lines(spark, data_dir), n)
+    if servers:
+        publish_kafka(lines, servers, topic)
+        sent = read_kafka(spark, servers, topic)
+    else:
+        folder = run_folder(spark, "topic")
+        publish_files(lines, folder, topic)
+        sent = read_messages(spark, folder)
     return sent.select("topic", "key", decode_utf8(F.col("value")).alias("linea"))
 
 
-def end_to_end_monthly(spark: SparkSession, data_dir: str, n: int = 50000) -> DataFrame:
+def end_to_end_monthly(spark: SparkSession, data_dir: str, n: int | None = 50000) -> DataFrame:
     """File -> topic -> ingest stream -> table -> monthly report."""
     folder = run_folder(spark, "end-to-end")
     publish_files(_cap_records(_lines(spark, data_dir), n), f"{folder}/topic")
@@ -352,7 +362,10 @@ def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.topic_audit(_messages(spark, data_dir))
+    """Every message as the audit reader sees it: a stream with progress of its own."""
+    folder = run_folder(spark, "topic-audit")
+    start_topic_audit(_message_stream(spark, data_dir), f"{folder}/lines", f"{folder}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema("topic string, partition int, linea string").parquet(f"{folder}/lines")
 
 
 def topic_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:

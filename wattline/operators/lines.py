@@ -42,8 +42,8 @@ def first_lines_bound(lines: DataFrame, n: int, order_by: str = "line_no", value
         width *= 2
 
 
-def cap_records(lines: DataFrame, n: int = 50000, order_by: str = "line_no", value: str = "value") -> DataFrame:
-    """The first ``n`` non-empty cleaned lines in file order.
+def cap_records(lines: DataFrame, n: int | None = 50000, order_by: str = "line_no", value: str = "value") -> DataFrame:
+    """The first ``n`` non-empty cleaned lines in file order; all of them, unordered, for None.
 
     The cap is the operator's purpose: a producer run sends at most ``n`` lines.  A
     top-k over the whole file would have every scan task pass ``n`` rows to one final
@@ -51,6 +51,8 @@ def cap_records(lines: DataFrame, n: int = 50000, order_by: str = "line_no", val
     found with a few pushed-down counts.  The top-k then sees about ``n`` rows.
     """
     kept = clean_lines(lines, value)
+    if n is None:
+        return kept
     bound = first_lines_bound(lines, n, order_by, value)
     if bound is not None:
         kept = kept.where(F.col(order_by) <= F.lit(bound))

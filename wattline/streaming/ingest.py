@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.text import decode_utf8
+from wattline.operators.audit import topic_audit
 from wattline.operators.lines import clean_lines
 from wattline.operators.readings import lines_to_readings
 from wattline.sources.tables import cluster_by_month
@@ -98,6 +99,19 @@ def start_line_ingest(
     return _start(export_lines_to_readings(lines), output, checkpoint, trigger, available_now, files_per_month, query_name)
 
 
+def start_topic_audit(
+    envelopes: DataFrame, output: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False
+) -> StreamingQuery:
+    """Write every message of a topic, decoded, to ``output``.
+
+    The audit reads beside the ingest.  Each has its own ``checkpoint``, so each sees every
+    message, whatever the other has read.
+    """
+    writer = topic_audit(envelopes).writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def ingest_files(lines: DataFrame, output: str, mode: str = "append", files_per_month: int | None = None) -> None:
     """Batch backfill of export lines into a partitioned readings folder.
 
