@@ -176,3 +176,18 @@ def test_article_text():
     )
     assert main_text.main_text(page) == "A <b>\nFirst long paragraph goes on\nSecond."
     assert main_text.main_text("") == ""
+
+
+def paragraphs(name, n, length):
+    return [f"{name}{i} ".ljust(length, "x") for i in range(n)]
+
+
+@pytest.mark.parametrize("tag", ["div", "section", "article"])
+@pytest.mark.parametrize("links", [0, 15])
+def test_article_split_over_containers_is_whole(tag, links):
+    # Made-up page: two sections of unequal length, with or without an unmarked list of links.
+    first, second = paragraphs("a", 10, 300), paragraphs("b", 2, 80)
+    inside = lambda lines: f"<{tag}>" + "".join(f"<p>{line}</p>" for line in lines) + f"</{tag}>"
+    menu = "<div>" + "".join(f"<a href=/{i}>Page {i}</a> | " for i in range(links)) + "</div>"
+    page = f"<html><body>{menu}<h1>Title</h1>{inside(first)}Between <a href=x>them</a>{menu}{inside(second)}{menu}</body></html>"
+    assert main_text.main_text(page).split("\n") == ["Title", *first, "Between them", *second]

@@ -2,7 +2,8 @@
 
 A page becomes a tree of elements.  Each element's density is its characters per tag, lowered
 where many of them are in links.  The element whose children have the greatest sum of densities
-holds the article.
+holds the core of the article.  The sparsest step from there up to the body is the threshold that
+the other parts of the page have to reach.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from html import unescape
-from math import e, log
+from math import e, inf, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +32,10 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that hold text of an article, however short it is.
+TEXT = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre ul ol dl table figure".split())
+#: Unlinked characters per tag from which a container counts as text on any page.
+TEXT_DENSITY = 20
 #: An opening tag of the first kind ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -76,26 +81,41 @@ def main_text(html: str) -> str:
             element.parent.total += element.density
     inside = [x for x in elements if not x.outside]
     article = max(inside, key=lambda x: x.total)
-    # Headings may stand beside the densest part: take what the path to the root holds up to the
-    # outermost article, as long as it is no sparser than the sparsest step of that path.
     path = [article]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min((x.density for x in path[:-1]), default=0.0)
-    article = next((x for x in reversed(path) if x.tag in ("article", "main") and x.density >= threshold), article)
 
-    kept = {article}
-    blocks = defaultdict(list)
+    # An <article> or <main> around the core is kept whole.  Of the elements further out, only
+    # the parts are kept that are text themselves.
+    whole = max((i for i, x in enumerate(path) if x.tag in ("article", "main")), default=0)
+    kept, loose = {path[whole]}, set(path[whole + 1 :])
     for element in elements:
-        if element.parent in kept and not element.outside:
+        parent = element.parent
+        if element.outside or element in loose or element in kept:
+            continue
+        if parent in kept:
+            kept.add(element)
+        elif parent in loose and element.tag in INLINE:
+            loose.add(element)
+        elif element.density >= threshold or (parent in loose and _is_text(element)):
             kept.add(element)
+    blocks, unlinked = defaultdict(list), Counter()
     for element, block, text in pieces:
-        if element in kept:
+        if element in kept or element in loose:
             blocks[block].append(text)
-    lines = (" ".join(unescape("".join(b)).split()) for b in blocks.values())
+            size = inf if element in kept else sum(map(str.isalnum, text))
+            unlinked[block] += -size if element in loose and element.in_link else size
+    lines = (" ".join(unescape("".join(b)).split()) for n, b in blocks.items() if unlinked[n] > 0)
     return "\n".join(line for line in lines if line)
 
 
+def _is_text(element: Element) -> bool:
+    """Whether a part beside the article's core is text: mostly unlinked, and not a scatter of tags."""
+    plain = element.chars - element.link_chars
+    return plain > element.link_chars and (element.tag in TEXT or plain >= TEXT_DENSITY * (element.tags + 1))
+
+
 def _density(element: Element, page_links: float) -> float:
     """Composite text density: characters per tag, scaled down by the share of links."""
     chars, links = element.chars, element.link_chars
