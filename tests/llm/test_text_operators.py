@@ -191,3 +191,29 @@ def test_article_split_over_containers_is_whole(tag, links):
     menu = "<div>" + "".join(f"<a href=/{i}>Page {i}</a> | " for i in range(links)) + "</div>"
     page = f"<html><body>{menu}<h1>Title</h1>{inside(first)}Between <a href=x>them</a>{menu}{inside(second)}{menu}</body></html>"
     assert main_text.main_text(page).split("\n") == ["Title", *first, "Between them", *second]
+
+
+@pytest.mark.parametrize("tag", ["div", "article", "main"])
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='post no-comments'", "div id=sidebar-layout", "form action=/"])
+def test_marked_wrapper_keeps_its_article(tag, wrapper):
+    # Made-up page: one element around the article and the parts that do not belong to it.
+    lines = paragraphs("a", 4, 200)
+    article = f"<{tag}><h1>Title</h1>" + "".join(f"<p>{line}</p>" for line in lines) + f"</{tag}>"
+    others = "<div class=sidebar><p>Other pages</p></div><div id=comments><article class=comment-body>Reader says</article></div>"
+    search = "<label>Find <input></label><button>Go</button>" if wrapper.startswith("form") else "<form><label>Find <input></label></form>"
+    page = f"<html><body><{wrapper}>{search}{article}{others}</{wrapper.split()[0]}><div class=footer>End</div></body></html>"
+    assert main_text.main_text(page).split("\n") == ["Title", *lines]
+
+
+def test_teasers_in_a_marked_part_stay_out():
+    # Made-up page whose only <article> elements are teasers of other pages.
+    lines = paragraphs("a", 4, 200)
+    teasers = "<div class=related>" + "<article><p>Another page in short</p></article>" * 5 + "</div>"
+    page = "<html><body><div>" + "".join(f"<p>{line}</p>" for line in lines) + f"</div>{teasers}</body></html>"
+    assert main_text.main_text(page).split("\n") == lines
+
+
+def test_long_advert_beside_a_short_article_stays_out():
+    # Made-up page with more text in the advert than in the article.
+    page = "<body>Loose<div class=ad>Buy this and that, here and now.</div><article><p>Brief news.</p></article></body>"
+    assert main_text.main_text(page).split("\n") == ["Loose", "Brief news."]

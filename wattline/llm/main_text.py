@@ -39,20 +39,25 @@ TEXT_DENSITY = 20
 #: An opening tag of the first kind ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-#: Elements, and words in class, id or role, that mark parts of a page outside its article.
-OUTSIDE = frozenset("nav footer aside form button dialog menu".split())
+#: Elements outside an article.
+OUTSIDE = frozenset("nav footer aside button dialog menu".split())
+#: Texts of a form's controls.
+LABELS = frozenset("label legend option optgroup datalist output".split())
+#: Words in class, id or role that mark parts of a page outside its article, or the layout around it.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead comment comments disqus replies "
     "share sharing social related newsletter subscribe pagination pager complementary contentinfo".split()
 )
+#: Names such as "has-sidebar" and "no-comments" tell of other parts of the page.
+OTHER_PARTS = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "outside", "in_link", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "outside", "marked", "in_link", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, outside: bool):
-        self.tag, self.parent, self.outside = tag, parent, outside
+    def __init__(self, tag: str, parent: Element | None, outside: bool, marked: bool = False):
+        self.tag, self.parent, self.outside, self.marked = tag, parent, outside, marked
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
         self.chars = self.link_chars = self.link_tags = self.tags = 0
         self.density = self.total = 0.0
@@ -62,9 +67,12 @@ def main_text(html: str) -> str:
     """The article's blocks in page order, joined by newlines; empty if the page has none.
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts and comments are
-    left out.  White space within a block becomes one space.
+    left out.  A form, or an element with a name like "sidebar", stays if it is wrapped around the
+    article or most of the page's text; a form's labels do not.  White space within a block becomes
+    one space.
     """
     elements, pieces = _parse(html)
+    _leave_out_marked(elements)
     root = elements[0]
     for element in reversed(elements):
         if element.outside:
@@ -110,6 +118,43 @@ def main_text(html: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def _leave_out_marked(elements: list[Element]) -> None:
+    """Put marked elements outside, except those around the article or most of its unlinked text.
+
+    On a page without an <article> or <main>, that is most of the page's unlinked text.
+    """
+    if not any(x.marked for x in elements):
+        return
+    root = elements[0]
+    own = {x: x.chars - x.link_chars for x in elements}
+    held, unmarked = dict(own), dict(own)
+    for element in reversed(elements[1:]):
+        held[element.parent] += held[element]
+        unmarked[element.parent] += 0 if element.marked else unmarked[element]
+
+    tagged = [x for x in elements if x.tag in ("article", "main") and not x.outside and not x.marked]
+    article = max(tagged, key=lambda x: (x.tag == "main", held[x]), default=root)
+    around = [article]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    if article.tag == "article" and any(x.marked for x in around) and held[article] < unmarked[root]:
+        # Longer text stands elsewhere: this is a teaser or a reply.
+        article, around = root, [root]
+
+    within = {article}
+    for element in elements:
+        if element.parent in within:
+            within.add(element)
+    for element in reversed(elements[1:]):
+        most = element in within and 2 * own[element] > held[article]
+        if element.marked and element.tag not in ("article", "main") and element not in around and not most:
+            element.outside = True
+        else:
+            own[element.parent] += own[element]
+    for element in elements[1:]:
+        element.outside |= element.parent.outside
+
+
 def _is_text(element: Element) -> bool:
     """Whether a part beside the article's core is text: mostly unlinked, and not a scatter of tags."""
     plain = element.chars - element.link_chars
@@ -170,20 +215,21 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
             if tag not in INLINE:
                 close({"p"} | ENDS.get(tag, set())) if tag not in ENDS else close(ENDS[tag])
             if tag not in VOID:
-                here = Element(tag, here, here.outside or _outside(tag, markup["attributes"], opened))
+                outside = here.outside or tag in OUTSIDE or (tag == "header" and not opened["article"])
+                here = Element(tag, here, outside, not outside and _marked(tag, markup["attributes"], opened))
                 elements.append(here)
                 opened[tag] += 1
     add(html[at:])
     return elements, pieces
 
 
-def _outside(tag: str, attributes: str, opened: Counter[str]) -> bool:
-    if tag in OUTSIDE or (tag == "header" and not opened["article"]):
+def _marked(tag: str, attributes: str, opened: Counter[str]) -> bool:
+    if tag == "form" or (tag in LABELS and opened["form"]):
         return True
-    if tag in ("html", "body", "article", "main") or not attributes:
+    if tag in ("html", "body") or not attributes:
         return False
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", OTHER_PARTS.sub(" ", names)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
