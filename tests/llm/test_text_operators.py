@@ -93,6 +93,19 @@ def test_benchmark_passages_equal_all_windows(spark, documents, texts):
         assert sum(len(split(row.text[s.start : s.end])) for s in row.spans) == len(hit)
 
 
+def test_benchmark_in_parts_marks_the_same_words(spark, documents, texts):
+    # Items that adjoin in a document fall into different parts; one item is longer than a part.
+    words = texts[-2].split()
+    items = [("a", " ".join(words[:12])), ("c", " ".join(words[100:300])), ("b", " ".join(words[12:24])), ("d", "ONE"), ("e", None), (None, texts[10])]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    rows = documents.withColumn("Items", F.lit("replaced"))
+    whole = decontamination.find_passages(rows, benchmark)
+    parts = decontamination.find_passages(rows, benchmark, part_chars=300)
+    assert parts.columns == whole.columns
+    assert sorted(parts.collect(), key=lambda r: r.doc_id) == sorted(whole.collect(), key=lambda r: r.doc_id)
+    assert len(list(decontamination._parts(benchmark, 10, 300))) > 2
+
+
 def test_shards_are_a_reproducible_permutation(documents):
     rows = documents.union(documents.limit(5))
     found = sharding.shard_rows(rows, 4).collect()

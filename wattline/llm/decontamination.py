@@ -1,29 +1,37 @@
-"""Benchmark passages in documents, found with one Aho-Corasick automaton.
+"""Benchmark passages in documents, found with Aho-Corasick automata.
 
-The automaton holds every run of ``window`` consecutive words of every benchmark item.
+An automaton holds every run of ``window`` consecutive words of the benchmark items.
 Documents are normalised the same way and scanned once; word matches are mapped back to
-character offsets of the original text.
+character offsets of the original text.  A benchmark too large for one automaton is cut into
+parts, and the matches of all parts are merged.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import lru_cache, reduce
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from wattline.llm.staging import staged
 from wattline.llm.text_columns import add_from_text
 from wattline.llm.words import PLAIN, plain_words
 
-SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+SPAN = [("start", pa.int64()), ("end", pa.int64())]
+ADDED = {
+    "n_words": ("long", pa.int64()), "n_hit": ("long", pa.int64()),
+    "items": ("array<string>", pa.list_(pa.string())), "spans": ("array<struct<start:long,end:long>>", pa.list_(pa.struct(SPAN))),
+}
+#: Spans with the numbers of their first word and of the word after them.
+RUNS = ("array<struct<first:long,last:long,start:long,end:long>>", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), *SPAN])))
 
 
-def find_passages(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, max_benchmark_chars: int = 200_000_000
-) -> DataFrame:
+def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, part_chars: int = 500_000) -> DataFrame:
     """Mark the words of each document that stand in a passage of the benchmark.
 
     ``documents`` has a ``text`` column and ``benchmark`` has ``item_id`` and ``text``.  Words
@@ -34,20 +42,59 @@ def find_passages(
     ``spans`` (merged character ranges of the original text).  Input columns with those names
     are replaced.
 
-    The benchmark is sent to every task.  Its size is checked first: more than
-    ``max_benchmark_chars`` characters is an error, and calls over parts of the benchmark can
-    be joined instead.
+    The benchmark is sent to the tasks in parts of about ``part_chars`` characters, each of which
+    takes some 500 bytes of a worker's memory.  Every part is one scan of the documents.
     """
-    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if chars > max_benchmark_chars:
-        raise ValueError(f"the benchmark has {chars} characters, more than {max_benchmark_chars}")
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text").collect()
-    shared = documents.sparkSession.sparkContext.broadcast(sorted((i or "", t) for i, t in items))
-    spans = "array<struct<start:long,end:long>>"
-    added = {
-        "n_words": ("long", pa.int64()), "n_hit": ("long", pa.int64()),
-        "items": ("array<string>", pa.list_(pa.string())), "spans": (spans, SPANS),
-    }
+    parts = _parts(benchmark, window, part_chars)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return _scanned(documents, first, window, ADDED)
+
+    keyed = documents.select(F.md5("text").alias("text_key"), "text")
+    wanted = ADDED | {"spans": RUNS}
+    found = [
+        staged(_scanned(keyed, part, window, wanted).where("n_hit > 0").select("text_key", "items", "spans"), "passages")
+        for part in chain((first, second), parts)
+    ]
+    merged = _merged(reduce(DataFrame.unionByName, found))
+    kept = [f"`{c}`" for c in documents.columns if c.lower() not in ADDED or c == "text"]
+    counted = add_from_text(documents.select(*kept), "text", {"n_words": ADDED["n_words"]}, lambda: lambda text: (len(plain_words(text)),))
+    none = {name: F.array().cast(ADDED[name][0]) for name in ("items", "spans")} | {"n_hit": F.lit(0).cast("long")}
+    return counted.join(merged, F.md5(counted["text"]) == merged["text_key"], "left").select(
+        *(counted[c] for c in kept), counted["n_words"], *(F.coalesce(merged[c], none[c]).alias(c) for c in ("n_hit", "items", "spans"))
+    )
+
+
+def _parts(benchmark: DataFrame, window: int, part_chars: int) -> Iterator[list[tuple[str, str]]]:
+    """Ids and texts of the benchmark in parts, of which the driver holds one or two at a time."""
+    part, size = [], 0
+    for item_id, text in benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text").toLocalIterator():
+        for piece in _pieces(text, window, part_chars):
+            if part and size + len(piece) > part_chars:
+                yield part
+                part, size = [], 0
+            part.append((item_id or "", piece))
+            size += len(piece)
+    yield part
+
+
+def _pieces(text: str, window: int, most: int) -> Iterator[str]:
+    """The text, or pieces of about ``most`` characters that hold each of its passages."""
+    if len(text) <= most:
+        yield text
+        return
+    words = plain_words(text.encode())
+    start = size = 0
+    for end, word in enumerate(words, 1):
+        size += len(word) + 1
+        if end == len(words) or (size >= most and end - start >= window):
+            yield b" ".join(words[start:end]).decode()
+            start = end - window + 1
+            size = sum(len(w) + 1 for w in words[start:end])
+
+
+def _scanned(documents: DataFrame, part: list[tuple[str, str]], window: int, added: dict) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(part)
 
     def start():
         automaton = _automaton(shared, window)
@@ -56,9 +103,40 @@ def find_passages(
     return add_from_text(documents, "text", added, start)
 
 
+def _merged(found: DataFrame) -> DataFrame:
+    """One row for each text: the matches of all parts, with adjoining spans made one."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits, spans = [], []
+            for runs in batch["runs"].to_pylist():
+                joined: list[dict] = []
+                for run in sorted(runs, key=lambda r: r["first"]):
+                    if joined and run["first"] <= joined[-1]["last"]:
+                        joined[-1] |= {c: max(run[c], joined[-1][c]) for c in ("last", "end")}
+                    else:
+                        joined.append(run)
+                hits.append(sum(r["last"] - r["first"] for r in joined))
+                spans.append(joined)
+            yield pa.RecordBatch.from_arrays(
+                [batch["text_key"], batch["items"], pa.array(hits, pa.int64()), pa.array(spans, ADDED["spans"][1])],
+                ["text_key", "items", "n_hit", "spans"],
+            )
+
+    return (
+        found.groupBy("text_key")
+        .agg(
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+            F.flatten(F.collect_set("spans")).alias("runs"),
+        )
+        .mapInArrow(merge, f"text_key string, items array<string>, n_hit long, spans {ADDED['spans'][0]}")
+    )
+
+
 @lru_cache(maxsize=1)
 def _automaton(shared, window: int) -> ahocorasick.Automaton | None:
     """One automaton in each worker; its values are (words in the passage, ids of its items)."""
+    _automaton.cache_clear()  # frees the last part's automaton before this one is built
     owners: dict[str, set[str]] = defaultdict(set)
     lengths = {}
     for item_id, text in shared.value:
@@ -99,9 +177,12 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton | None) -> tuple[int, in
 
 
 def _spans(text: bytes, hit: np.ndarray) -> list[dict]:
-    """Character ranges of the original text that runs of hit words cover."""
+    """Runs of hit words, and the character ranges of the original text that they cover."""
     solid = np.frombuffer(b" " + text.translate(PLAIN) + b" ", np.uint8) > 32
     edges = np.flatnonzero(solid[1:] != solid[:-1]).reshape(-1, 2)
     runs = np.flatnonzero(np.diff(np.concatenate(([0], hit, [0])))).reshape(-1, 2)
     chars = np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
-    return [{"start": int(chars[edges[a, 0]]) - 1, "end": int(chars[edges[b - 1, 1] - 1])} for a, b in runs]
+    return [
+        {"first": int(a), "last": int(b), "start": int(chars[edges[a, 0]]) - 1, "end": int(chars[edges[b - 1, 1] - 1])}
+        for a, b in runs
+    ]
