@@ -41,14 +41,15 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come near their target weights.
 
-    A document stays as often as the mix takes it, to the nearest whole number.
+    A document stays as often as the mix takes it, to the nearest whole number.  Documents without
+    words change no source's share and stay once.
     """
+    times = F.when(F.max("size") == 0, 1).otherwise(F.round(F.avg("taken") / F.max("size")).cast("int"))
     taken = (
         source_mix.mix_sources(docs)
-        .where("size > 0")
         .withColumn("row_key", F.xxhash64("doc_id", "text_hash"))
         .groupBy("row_key")
-        .agg(F.round(F.avg("taken") / F.max("size")).cast("int").alias("times"))
+        .agg(times.alias("times"))
         .where("times > 0")
     )
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", F.xxhash64("text")))

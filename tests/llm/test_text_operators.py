@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wattline.llm import decontamination, jaccard_join, lattice, licenses, main_text, quality_rules, repeats, sharding, source_mix, toxicity
 
 VOCABULARY = [a + b for a in ("ba", "né", "to", "Ri", "su") for b in ("k", "lo", "mi", "ß", "ter", "x")]
@@ -135,6 +136,13 @@ def test_mix_comes_near_its_targets(documents):
     assert source_mix.capped_targets([10, 90], [5, 2], 3) == [30, 70]
 
 
+def test_mixed_corpus_keeps_documents_without_words_once(spark, documents, texts):
+    kept = Counter(r.doc_id for r in corpus_pipeline.mix(spark, documents.select("doc_id", "text", "source"), "").collect())
+    blank = [i for i, text in enumerate(texts) if not (text or "").split()]
+    assert len(blank) == 3
+    assert [kept[i] for i in blank] == [1, 1, 1]
+
+
 def test_counts_and_certified_cutoffs(spark):
     assert quality_rules._counts(b"a b c a b c\nx #1\n\nx #1\n") == (10, 12, 2, 0, 3, 1, 6)
     assert quality_rules.binomial_tail(1, 3, 0.5) == pytest.approx(0.5)
