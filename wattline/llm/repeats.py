@@ -1,4 +1,4 @@
-"""Long passages that occur more than once in a corpus, found by refining buckets of positions.
+"""Long passages that occur more than once in a corpus, found by the anchors they share.
 
 A passage of ``length`` bytes is known by its anchor, the least of its q-grams by fingerprint,
 and by where the anchor stands in it.  Equal passages have equal anchors.  First, neighbouring
