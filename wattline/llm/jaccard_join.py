@@ -1,10 +1,10 @@
-"""Documents with similar sets of word n-grams, linked by a blocked sparse matrix product.
+"""Documents with similar sets of word n-grams, linked by a prefix-filter join.
 
-The incidence matrix has a row for each distinct set and a column for each n-gram.  Its
-product with itself holds the overlap of every pair of sets.  Only entries that can reach the
-wanted similarity are worked out: two sets of similarity t share one of the first
-``n - ceil(t n) + 1`` n-grams of each, in any common order.  N-grams known to be frequent stand
-last in that order, so that common passages lead to few candidates.
+The incidence matrix has a row for each distinct set and a column for each n-gram.  Two sets of
+similarity t share one of the first ``n - ceil(t n) + 1`` n-grams of each, in any common order, so
+only pairs that meet in these leading columns are candidates.  N-grams known to be frequent stand
+last in that order, so that common passages lead to few candidates.  Sizes and sketches rule out
+most of them; the full sets of the others are intersected.
 """
 
 from __future__ import annotations
