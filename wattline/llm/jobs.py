@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattline.llm import decontamination, jaccard_join, lattice, licenses, main_text, quality_rules, repeats, sharding, source_mix, toxicity
+from wattline.llm import decontamination, exact_duplicates, jaccard_join, lattice, licenses, main_text, quality_rules, repeats, sharding, source_mix, toxicity
 from wattline.llm.staging import held_out, staged
 
 
@@ -118,3 +118,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans",
     )
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell which document stays of those that are equal but for white space."""
+    return exact_duplicates.mark_duplicates(table(spark, folder, "documents"))
