@@ -34,7 +34,7 @@ def capped_targets(sizes: list[int], weights: list[float], most: float) -> list[
         unit = left / sum(weights[i] for i in open_)
         full = {i for i in open_ if unit * weights[i] > most * sizes[i]}
         for i in full or open_:
-            targets[i] = most * sizes[i] if full else unit * weights[i]
+            targets[i] = float(most * sizes[i]) if full else unit * weights[i]
         left -= sum(targets[i] for i in full)
         open_ = open_ - full if full else set()
     return targets
@@ -86,7 +86,7 @@ def mix_sources(
     )
     overlap = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest("first", F.col("block") * block_words)
     taken = (
-        pieces.join(slots, ["source_no", "block"])
+        pieces.join(slots.hint("merge"), ["source_no", "block"])  # Spark takes the slots for few, whatever their number
         .groupBy("source_no", "start")
         .agg(F.sum(overlap).alias("taken"))
     )
