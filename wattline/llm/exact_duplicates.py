@@ -73,6 +73,7 @@ def _differing(keyed: DataFrame, rows: DataFrame, filter_bits: int) -> DataFrame
 def _marked(rows: DataFrame) -> DataFrame:
     first = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row_no")
     groups = rows.groupBy("key").agg(F.min(first).alias("first"), F.count("*").alias("group_size"))
+    groups = staged(groups, "groups-of-equals")  # between two plain shuffles Spark can split a large group
     return rows.join(groups, "key").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row_no") == F.col("first.row_no")).alias("kept"), "text_sha256"
     )
