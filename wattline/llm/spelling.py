@@ -42,6 +42,7 @@ def group_variants(words: DataFrame, times: float = 2) -> DataFrame:
     (above 1) its own; else null.  ``root`` follows forms to the last one and is the word itself if it has
     none.  ``n_near`` counts near words and ``form_n`` is the form's ``n``.
     """
+    words = staged(words.select("word", "n"), "words")
     best = F.min(F.struct((-F.col("other_n")).alias("rank"), "other")).alias("best")
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
     wins = -F.col("best.rank") >= times * F.col("n")
