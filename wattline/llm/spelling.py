@@ -3,7 +3,8 @@
 All bigrams have one order, rarest first.  A word's prefix is its three rarest bigrams, and
 its pivots are two of them that do not overlap.  One edit leaves at least one pivot whole.  So
 of two words one edit apart, a pivot of the one whose prefix ends earlier in the order stands in
-the prefix of the other, moved by one place at most.  Only words that meet so are compared.
+the prefix of the other, moved by one place at most.  The edit lies on one side of that pivot, so
+the letters on its other side are the same too.  Only words that meet so are compared.
 """
 
 from __future__ import annotations
@@ -11,15 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from wattline.llm.staging import staged
 
 RUN = "[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX = 3  # a letter's edit breaks two bigrams at most
-#: How an edit elsewhere in the word moves a bigram: change of its place and of the word's length.
-SHIFTS = ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))
+BESIDE = 2  # letters beside a bigram that are compared at once
 
 
 def count_words(texts: DataFrame, run: str = RUN, shortest: int = 5, least: int = 3) -> DataFrame:
@@ -60,21 +60,27 @@ def group_variants(words: DataFrame, times: float = 2) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """Every ordered pair of near words: ``word``, ``other`` and ``other_n``."""
     signed = staged(_signatures(words), "word-signatures")
-    move = F.explode(F.array(*(F.struct(F.lit(p).alias("place"), F.lit(s).alias("size")) for p, s in SHIFTS)))
-    pivots = (
-        signed.select("word", "n", "last", F.length("word").alias("size"), F.explode("pivots").alias("gram"))
-        .select("*", move.alias("move"))
-        .select("word", "n", "last", "gram.id", (F.col("gram.place") + F.col("move.place")).alias("place"), (F.col("size") + F.col("move.size")).alias("size"))
+    before, after = _beside(F.col("word"), F.col("place"))
+    meeting = [(before, F.col("place"), change) for change in (-1, 0, 1)] + [(after, F.col("place") + change, change) for change in (-1, 0, 1)]
+    places = [F.struct(side.alias("beside"), at.alias("at"), (F.length("word") + change).alias("size")) for side, at, change in meeting]
+    pivots = signed.select("word", "n", "last", F.inline("pivots")).select("word", "n", "last", "id", F.inline(F.array(*places)))
+    prefixes = (
+        signed.select("word", "n", "last", F.inline("prefix"))
+        .select("word", "n", "last", "id", F.col("place").alias("at"), F.length("word").alias("size"), F.explode(F.array(before, after)).alias("beside"))
+        .withColumnsRenamed({"word": "other", "n": "other_n", "last": "other_last"})
     )
-    prefixes = signed.select(
-        F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"), F.length("word").alias("size"), F.inline("prefix")
-    )
-    met = pivots.join(prefixes, ["id", "place", "size"]).where((F.col("last") <= F.col("other_last")) & (F.levenshtein("word", "other", 1) == 1))
+    met = pivots.join(prefixes, ["id", "at", "size", "beside"]).where((F.col("last") <= F.col("other_last")) & (F.levenshtein("word", "other", 1) == 1))
     found = met.select("word", "n", "other", "other_n")
     turned = F.inline(F.array(F.struct("word", "other", "other_n"), F.struct(F.col("other").alias("word"), F.col("word").alias("other"), F.col("n").alias("other_n"))))
     return found.select(turned).distinct()
 
 
+def _beside(word: Column, place: Column) -> tuple[Column, Column]:
+    """The letters before and after the bigram at ``place``, marked by side."""
+    before = F.substring(word, F.greatest(place + 1 - BESIDE, F.lit(1)), F.least(place, F.lit(BESIDE)))
+    return F.concat(F.lit("<"), before), F.concat(F.lit(">"), F.substring(word, place + 3, F.lit(BESIDE)))
+
+
 def _signatures(words: DataFrame) -> DataFrame:
     """Prefix and pivots of each word, and where its prefix ends in the order of bigrams."""
     pairs = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring(F.col("word"), i, F.lit(2)))
