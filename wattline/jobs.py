@@ -27,11 +27,18 @@ from wattline.operators.readings import reactive_hourly_long as _reactive_hourly
 from wattline.operators.readings import reading_totals as _reading_totals
 from wattline.operators.readings import typed_partition_keys
 from wattline.operators.readings import zero_consumption_rows as _zero_consumption_rows
+from wattline.operators.estimation import consumption_outliers as _consumption_outliers
+from wattline.operators.estimation import fill_missing_hours as _fill_missing_hours
 from wattline.plans import reports
+from wattline.plans.forecast import consumption_forecast as _consumption_forecast
+from wattline.plans.history import meter_dimension_history as _meter_dimension_history
+from wattline.plans.profiles import load_profile_clusters as _load_profile_clusters
+from wattline.plans.profiles import load_profiles
 from wattline.plans.notebook import notebook_summary
 from wattline.schema import DEFAULT_TOPIC, ENVELOPE_SCHEMA, LINES_SCHEMA
 from wattline.sources.broker import publish_files, publish_kafka, read_envelope_stream, read_kafka, start_positions
 from wattline.sources.broker import audit_source_options, ingest_source_options
+from wattline.sources.maintenance import missing_readings, write_completed
 from wattline.sources.tables import (
     partitioned_write as _partitioned_write,
     read_lines,
@@ -41,7 +48,8 @@ from wattline.sources.tables import (
     read_stored_readings,
     register_view,
 )
-from wattline.sources.workspace import run_folder
+from wattline.sources.workspace import run_folder, written
+from wattline.streaming.curated import publish_current, start_curation
 from wattline.streaming.ingest import ingest_files, messages_to_readings, start_line_ingest, start_message_ingest, start_topic_audit
 from wattline.streaming.running import start_running_report
 
@@ -267,6 +275,29 @@ def meter_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.meter_dimension_changes(_readings(spark, data_dir))
 
 
+def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fill_missing_hours(_readings(spark, data_dir))
+
+
+def consumption_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _consumption_outliers(_readings(spark, data_dir))
+
+
+def meter_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _meter_dimension_history(_readings(spark, data_dir))
+
+
+def consumption_forecast(spark: SparkSession, data_dir: str, periodo: str | None = None) -> DataFrame:
+    return _consumption_forecast(_readings(spark, data_dir), periodo)
+
+
+def load_profile_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The group of each meter; the groups' mean curves go to a folder ``load-profile-centres-...``."""
+    meters, centres = _load_profile_clusters(load_profiles(_readings(spark, data_dir)), k)
+    written(centres, "load-profile-centres")
+    return meters
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.table_profile(_readings(spark, data_dir))
 
@@ -326,6 +357,16 @@ def file_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored_readings(spark, f"{folder}/table")
 
 
+def backfill_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that the table lacks, from the export file; the completed table goes to a new folder."""
+    folder = run_folder(spark, "backfill")
+    stored = _readings(spark, data_dir)
+    missing_readings(_lines(spark, data_dir), stored).write.parquet(f"{folder}/added")
+    added = read_readings(spark, f"{folder}/added", partitioned=False)
+    write_completed(stored, added, f"{folder}/table")
+    return added
+
+
 def publish_lines(
     spark: SparkSession, data_dir: str, n: int | None = 50000, servers: str | None = None, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
@@ -420,6 +461,15 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored_readings(spark, f"{folder}/table")
 
 
+def curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current reading per meter and month of the message stream, published as a table and read back."""
+    folder = run_folder(spark, "curated")
+    for query in start_curation(_message_stream(spark, data_dir), folder, available_now=True):
+        query.awaitTermination()
+    publish_current(spark, folder, f"{folder}/table")
+    return read_stored_readings(spark, f"{folder}/table")
+
+
 def ingest_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per written ``anyo=``/``mes=`` folder of the ingest stream's table."""
     folder = run_folder(spark, "stream-ingest")
