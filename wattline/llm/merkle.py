@@ -13,8 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from wattline.llm.ranking import with_ranks
 from wattline.llm.staging import staged
+from wattline.operators.ranking import with_ranks
 
 WIDTH = 3
 LEVELS = 5

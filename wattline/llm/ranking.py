@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from wattline.llm.staging import staged
-
 BUCKET_BITS = 12
 
 
@@ -30,23 +28,3 @@ def with_starts(rows: DataFrame, group: list[str], value: str, order: str, start
     inside = Window.partitionBy(*keys).orderBy(order, *rest).rowsBetween(Window.unboundedPreceding, -1)
     summed = bucketed.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
     return summed.join(offsets, keys).select(*rows.columns, (F.col("_offset") + F.col("_inside")).alias(start))
-
-
-def with_ranks(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Add ``rank`` (0, 1, ... within ``group``) and ``size`` (rows of the group) to a written table.
-
-    Rows are dealt by ranges of group and order, so a large group is spread over many tasks.
-    Counts of whole ranges are summed first and single rows only ranked within theirs.  Nulls
-    form a group and stand first.
-    """
-    ranges = staged(rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()), "ranges")
-    whole = Window.partitionBy(group)
-    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (
-        ranges.groupBy(group, "_range")
-        .agg(F.count("*").alias("_n"))
-        .select(F.col(group).alias("_group"), F.col("_range").alias("_of"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias("size"))
-    )
-    inside = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order)) - 1
-    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_of"))
-    return ranges.withColumn("_inside", inside).join(counts, same).select(*rows.columns, (F.col("_before") + F.col("_inside")).alias("rank"), "size")
