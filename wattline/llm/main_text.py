@@ -49,8 +49,15 @@ OUTSIDE_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead comment comments disqus replies "
     "share sharing social related newsletter subscribe pagination pager complementary contentinfo".split()
 )
-#: Names such as "has-sidebar" and "no-comments" tell of other parts of the page.
-OTHER_PARTS = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
+#: Words that only place or group such a part: "cookie-banner-wrapper" is one, "share-price" is not.
+LAYOUT_NAMES = frozenset(
+    "area article articles bar block body bottom box btn button buttons col column container content entry footer form global "
+    "group header icon icons inner item items js layout left link links list main module news outer page panel post posts "
+    "primary region right row section secondary site slot stories story thread title toolbar top unit widget wrap wrapper".split()
+)
+WORDS = re.compile(r"[A-Z]*[a-z]+|[A-Z]+")
+#: Elements whose names tell of a paragraph's style or subject, not of its place on the page.
+PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 
 
 class Element:
@@ -68,7 +75,8 @@ def main_text(html: str) -> str:
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts and comments are
     left out.  A form, or an element with a name like "sidebar", stays if it is wrapped around the
-    article or most of the page's text; a form's labels do not.  White space within a block becomes
+    article or most of the page's text; a form's labels do not.  Names like "share-price", and
+    those of paragraphs and headings, leave nothing out.  White space within a block becomes
     one space.
     """
     elements, pieces = _parse(html)
@@ -198,6 +206,9 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
             here.chars += size
             here.link_chars += size if here.in_link else 0
 
+    # After the last ">" no tag can end, so what looks like one is text; a comment runs to the end.
+    closed = html.rfind(">") + 1
+    html = html[:closed] + html[closed:].partition("<!--")[0].replace("<", "&lt;")
     for markup in MARKUP.finditer(html):
         add(html[at : markup.start()])
         at = markup.end()
@@ -226,10 +237,11 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
 def _marked(tag: str, attributes: str, opened: Counter[str]) -> bool:
     if tag == "form" or (tag in LABELS and opened["form"]):
         return True
-    if tag in ("html", "body") or not attributes:
+    if tag in ("html", "body") or tag in PARAGRAPHS or not attributes:
         return False
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", OTHER_PARTS.sub(" ", names)))
+    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).split()
+    parts = [{w.lower() for w in WORDS.findall(name)} for name in names]
+    return any(words & OUTSIDE_NAMES and words <= OUTSIDE_NAMES | LAYOUT_NAMES for words in parts)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
