@@ -10,6 +10,7 @@ most of them; the full sets of the others are intersected.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from wattline.llm.words import LOWER, texts
 
 SKETCH_WORDS = 16
 FLUSH = 2_000_000
+PARTNERS = 16
+FEW = 1000  # a turn that links fewer than one set in so many is the last but one
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -89,15 +92,21 @@ def similar_groups(documents: DataFrame, percent: int = 75, width: int = 5, freq
     )
     shared = staged(_shared_columns(described), "shared-shingles")
 
-    links, groups = None, None
-    # First compare each set with one set of every column.  That joins most groups of copies,
-    # and pairs within a group need no further look.
-    for turn in (1, 2, None):
-        open_columns = _open_columns(shared, groups) if groups else shared.withColumn("group", F.col("set_id"))
-        pairs = _pairs_with_one(open_columns, turn) if turn else _remaining_pairs(open_columns, sets, percent)
-        found = staged(_verify(pairs, sets, rows, width, percent, filter_bits), "similar-pairs")
-        links = links.unionByName(found) if links else found
-        groups = connected(links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
+    # First compare each set with one set of every column, then with some, as long as that joins
+    # many groups.  Pairs within a group need no further look, so few are left in the end.
+    links = staged(_verify(_pairs_with_one(shared), sets, rows, width, percent, filter_bits), "similar-pairs")
+    groups, partners = _groups(links), PARTNERS
+    for turn in count():
+        entries = staged(_open_columns(shared, groups).join(sets.select("set_id", "size", "sketch"), "set_id"), "open-columns")
+        n_open = entries.select("set_id").distinct().count()
+        if not n_open:
+            break
+        found = staged(_verify(_close_pairs(entries, percent, partners, turn), sets, rows, width, percent, filter_bits), "similar-pairs")
+        links = links.unionByName(found)
+        groups = _groups(links)
+        if partners is None:
+            break
+        partners = partners if found.count() * FEW > n_open else None
     labelled = described.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("group", "set_id").alias("group"),
     )
@@ -107,10 +116,14 @@ def similar_groups(documents: DataFrame, percent: int = 75, width: int = 5, freq
     )
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    return connected(links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
+
+
 def _frequent_shingles(rows: DataFrame, width: int, most: int) -> np.ndarray:
     """N-grams that many texts of a task share, rarest first."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for text in texts(batch["text"]):
@@ -125,7 +138,7 @@ def _frequent_shingles(rows: DataFrame, width: int, most: int) -> np.ndarray:
         values, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(values[n > 4].view(np.int64)), pa.array(n[n > 4])], ["shingle", "n"])
 
-    found = rows.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = rows.select("text").mapInArrow(tally, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = found.orderBy(F.desc("n"), "shingle").limit(most).collect()
     return np.array([s for s, _ in reversed(top)], np.int64).view(np.uint64)
 
@@ -166,41 +179,52 @@ def _describe(rows: DataFrame, width: int, percent: int, common: np.ndarray) ->
 
 
 def _shared_columns(described: DataFrame) -> DataFrame:
-    """Entries of the matrix's leading columns, for columns with two sets or more."""
+    """Entries of the matrix's leading columns, for columns with two sets or more.
+
+    Columns that hold the same sets become one.  Its number is made of its sets' numbers, so if
+    two others ever share it, their sets are compared with each other as well, and no pair is lost.
+    """
     column = Window.partitionBy("shingle")
-    return (
+    entries = (
         described.select("set_id", F.explode("lead").alias("shingle"))
         .select("shingle", "set_id", F.min("set_id").over(column).alias("low"), F.max("set_id").over(column).alias("high"))
         .where("low <> high")
         .select("shingle", "set_id")
         .distinct()
     )
+    return entries.select("set_id", F.bit_xor(F.xxhash64("set_id")).over(column).alias("column_id")).distinct()
 
 
 def _open_columns(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Entries of columns whose sets are in two groups or more."""
-    column = Window.partitionBy("shingle")
+    column = Window.partitionBy("column_id")
     return (
         shared.join(groups, "set_id", "left")
         .withColumn("group", F.coalesce("group", "set_id"))
         .withColumns({"low": F.min("group").over(column), "high": F.max("group").over(column)})
         .where("low <> high")
-        .select("shingle", "set_id", "group")
+        .select("column_id", "set_id", "group")
     )
 
 
-def _pairs_with_one(entries: DataFrame, turn: int) -> DataFrame:
+def _pairs_with_one(entries: DataFrame) -> DataFrame:
     """Pair each set with one set of its column, the same one for as many columns as possible."""
-    one = F.min(F.struct(F.xxhash64(F.lit(turn), "set_id").alias("order"), "set_id", "group")).over(Window.partitionBy("shingle"))
-    return entries.withColumn("one", one).where("group <> one.group").select(F.col("set_id").alias("a"), F.col("one.set_id").alias("b")).distinct()
+    one = F.min(F.struct(F.xxhash64("set_id").alias("order"), "set_id")).over(Window.partitionBy("column_id"))
+    return entries.withColumn("one", one).where("set_id <> one.set_id").select(F.col("set_id").alias("a"), F.col("one.set_id").alias("b")).distinct()
 
 
-def _remaining_pairs(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of one column and different groups whose sizes and sketches allow a link."""
-    full = staged(entries.join(sets.select("set_id", "size", "sketch"), "set_id"), "open-columns")
-    a, b = full.alias("a"), full.alias("b")
-    close = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.group") != F.col("b.group"))
-    return a.join(b, close & _may_link(percent)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+def _close_pairs(entries: DataFrame, percent: int, partners: int | None, turn: int) -> DataFrame:
+    """Pairs of one column and different groups whose sizes and sketches allow a link.
+
+    Each set is paired with ``partners`` sets of the column, others in every ``turn``, or with all.
+    """
+    a, b, ordered = entries.alias("a"), entries, F.col("a.set_id") < F.col("b.set_id")
+    if partners:
+        nth = F.row_number().over(Window.partitionBy("column_id").orderBy(F.xxhash64(F.lit(turn), "set_id")))
+        b, ordered = entries.withColumn("nth", nth).where(F.col("nth") <= partners), F.lit(True)
+    close = (F.col("a.column_id") == F.col("b.column_id")) & ordered & (F.col("a.group") != F.col("b.group"))
+    pairs = a.join(b.alias("b"), close & _may_link(percent))
+    return pairs.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
 
 
 def _may_link(percent: int) -> Column:
