@@ -181,18 +181,19 @@ def _describe(rows: DataFrame, width: int, percent: int, common: np.ndarray) ->
 def _shared_columns(described: DataFrame) -> DataFrame:
     """Entries of the matrix's leading columns, for columns with two sets or more.
 
-    Columns that hold the same sets become one.  Its number is made of its sets' numbers, so if
+    ``place`` is the column's place in the common order of the set's n-grams.  Columns that hold the same sets become one.  Its number is made of its sets' numbers, so if
     two others ever share it, their sets are compared with each other as well, and no pair is lost.
     """
     column = Window.partitionBy("shingle")
     entries = (
-        described.select("set_id", F.explode("lead").alias("shingle"))
-        .select("shingle", "set_id", F.min("set_id").over(column).alias("low"), F.max("set_id").over(column).alias("high"))
+        described.select("set_id", F.posexplode("lead").alias("place", "shingle"))
+        .select("shingle", "set_id", "place", F.min("set_id").over(column).alias("low"), F.max("set_id").over(column).alias("high"))
         .where("low <> high")
-        .select("shingle", "set_id")
+        .select("shingle", "set_id", "place")
         .distinct()
     )
-    return entries.select("set_id", F.bit_xor(F.xxhash64("set_id")).over(column).alias("column_id")).distinct()
+    numbered = entries.select("set_id", "place", F.bit_xor(F.xxhash64("set_id")).over(column).alias("column_id"))
+    return numbered.groupBy("set_id", "column_id").agg(F.min("place").alias("place"))
 
 
 def _open_columns(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -203,7 +204,7 @@ def _open_columns(shared: DataFrame, groups: DataFrame) -> DataFrame:
         .withColumn("group", F.coalesce("group", "set_id"))
         .withColumns({"low": F.min("group").over(column), "high": F.max("group").over(column)})
         .where("low <> high")
-        .select("column_id", "set_id", "group")
+        .select("column_id", "set_id", "group", "place")
     )
 
 
@@ -216,6 +217,9 @@ def _pairs_with_one(entries: DataFrame) -> DataFrame:
 def _close_pairs(entries: DataFrame, percent: int, partners: int | None, turn: int) -> DataFrame:
     """Pairs of one column and different groups whose sizes and sketches allow a link.
 
+    In the first column that two sets share, neither can have more members in common than it has
+    from there on; pairs that would need more are left out.
+
     Each set is paired with ``partners`` sets of the column, others in every ``turn``, or with all.
     """
     a, b, ordered = entries.alias("a"), entries, F.col("a.set_id") < F.col("b.set_id")
@@ -223,7 +227,9 @@ def _close_pairs(entries: DataFrame, percent: int, partners: int | None, turn: i
         nth = F.row_number().over(Window.partitionBy("column_id").orderBy(F.xxhash64(F.lit(turn), "set_id")))
         b, ordered = entries.withColumn("nth", nth).where(F.col("nth") <= partners), F.lit(True)
     close = (F.col("a.column_id") == F.col("b.column_id")) & ordered & (F.col("a.group") != F.col("b.group"))
-    pairs = a.join(b.alias("b"), close & _may_link(percent))
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    enough = rest * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent
+    pairs = a.join(b.alias("b"), close & enough & _may_link(percent))
     return pairs.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
 
 

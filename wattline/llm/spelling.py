@@ -1,15 +1,16 @@
 """Spelling variants: words one edit apart, found by pivotal bigrams.
 
 All bigrams have one order, rarest first.  A word's prefix is its three rarest bigrams, and
-its pivots are two of them that do not overlap.  One edit leaves at least one pivot whole.  So
-of two words one edit apart, a pivot of the one whose prefix ends earlier in the order stands in
-the prefix of the other, moved by one place at most.  The edit lies on one side of that pivot, so
-the letters on its other side are the same too.  Only words that meet so are compared.
+its pivots are two of them that do not overlap.  One edit lies right of the first pivot or left
+of the second, and leaves that pivot and the letters on its other side whole.  So of two words
+one edit apart, a pivot of the one whose prefix ends earlier in the order stands in the prefix of
+the other, moved by one place at most.  Only words that meet so are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -19,7 +20,8 @@ from wattline.llm.staging import staged
 RUN = "[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX = 3  # a letter's edit breaks two bigrams at most
-BESIDE = 2  # letters beside a bigram that are compared at once
+BESIDE = 8  # letters beside a bigram that are compared at once
+RARER = 4  # times that a letter beside a bigram makes it rarer, roughly
 
 
 def count_words(texts: DataFrame, run: str = RUN, shortest: int = 5, least: int = 3) -> DataFrame:
@@ -61,9 +63,15 @@ def near_words(words: DataFrame) -> DataFrame:
     """Every ordered pair of near words: ``word``, ``other`` and ``other_n``."""
     signed = staged(_signatures(words), "word-signatures")
     before, after = _beside(F.col("word"), F.col("place"))
-    meeting = [(before, F.col("place"), change) for change in (-1, 0, 1)] + [(after, F.col("place") + change, change) for change in (-1, 0, 1)]
-    places = [F.struct(side.alias("beside"), at.alias("at"), (F.length("word") + change).alias("size")) for side, at, change in meeting]
-    pivots = signed.select("word", "n", "last", F.inline("pivots")).select("word", "n", "last", "id", F.inline(F.array(*places)))
+    changes = F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("change")  # of the length
+    pivots = (
+        signed.select("word", "n", "last", F.posexplode("pivots").alias("side", "pivot"))
+        .select("word", "n", "last", "side", "pivot.*", changes)
+        .select(
+            "word", "n", "last", "id", (F.col("place") + F.col("side") * F.col("change")).alias("at"),
+            (F.length("word") + F.col("change")).alias("size"), F.when(F.col("side") == 0, before).otherwise(after).alias("beside"),
+        )
+    )
     prefixes = (
         signed.select("word", "n", "last", F.inline("prefix"))
         .select("word", "n", "last", "id", F.col("place").alias("at"), F.length("word").alias("size"), F.explode(F.array(before, after)).alias("beside"))
@@ -104,20 +112,23 @@ def signature(word: str, known: dict[str, tuple[int, int]]) -> tuple[list[dict],
     """Prefix, pivots and the prefix's last bigram; ``known`` has each bigram's rank and count.
 
     The prefix takes in every place of its last bigram.  Of all disjoint pairs in it, the pivots
-    are the pair that the fewest words hold, found from left to right with the best single
-    bigram that ends before each place.
+    are the pair that the fewest words are likely to hold with the same letters before the first
+    and after the second.  From left to right, each bigram is paired with the best first one
+    that ends before it.
     """
     found = [(known[word[i : i + 2]], i) for i in range(len(word) - 1)]
     last = sorted(found)[PREFIX - 1][0][0]
     prefix = [(rank, n, place) for (rank, n), place in found if rank <= last]
-    best, before = None, []  # the cheapest pair, and the cheapest single bigram up to each one
+    best, first, waiting = (inf,), (inf,), []
     for rank, n, place in prefix:
-        single = next((b for b in reversed(before) if b[3] <= place - 2), None)
-        if single and (best is None or single[0] + n < best[0]):
-            best = (single[0] + n, single[1:3], (rank, place))
-        before.append(min((n, rank, place, place), (*before[-1][:3], place)) if before else (n, rank, place, place))
+        while waiting and waiting[0][2] <= place - 2:
+            first = min(first, waiting.pop(0))
+        if first[0] < inf:
+            second = (n / RARER ** min(len(word) - 2 - place, BESIDE), rank, place)
+            best = min(best, (first[0] + second[0], first, second))
+        waiting.append((n / RARER ** min(place, BESIDE), rank, place))
     entries = [{"id": rank, "place": place} for rank, _, place in prefix]
-    return entries, [{"id": rank, "place": place} for rank, place in best[1:]], last
+    return entries, [{"id": rank, "place": place} for _, rank, place in best[1:]], last
 
 
 def _roots(steps: DataFrame) -> DataFrame:
