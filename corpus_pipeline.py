@@ -1,11 +1,15 @@
 """Prepares ``documents`` for training: clean, distinct, free of benchmark text, mixed and sharded.
 
 Every stage takes (spark, docs, folder) and works on all that the stage before it kept.  All
-but the last return the columns of ``documents``.  The folder holds ``labels`` and ``benchmark``.
+but the last return the columns of ``documents``; further columns pass through unchanged, whatever
+their names.  The folder holds ``labels`` and ``benchmark``.  A null text is an empty one.  An
+empty text is neither toxic nor similar to another, and holds no benchmark text, so it stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wattline.llm import decontamination, jaccard_join, sharding, source_mix, toxicity
@@ -15,10 +19,17 @@ from wattline.llm.staging import staged
 SHARDS = 16
 
 
+def with_plain_names(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], used: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+    """Apply ``stage`` while all columns but the ``used`` ones have names that it cannot clash with."""
+    names = {c: c if c in used else f"kept_{i}" for i, c in enumerate(docs.columns)}
+    done = stage(docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items())))
+    return done.select(*(F.col(n).alias(c) for c, n in names.items()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are likelier toxic than not; the others stay whole."""
     weights = toxicity.fit_from_labels(docs, table(spark, folder, "labels"))
-    return toxicity.score_toxicity(docs, weights).where("score < 0.5").select(docs.columns)
+    return with_plain_names(docs, lambda plain: toxicity.score_toxicity(plain, weights).where("score < 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,14 +39,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     groups = jaccard_join.similar_groups(docs)
     others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").withColumn("text_hash", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
+
+    def distinct(plain: DataFrame) -> DataFrame:
+        kept = plain.join(others, "doc_id", "left_anti").withColumn("text_hash", F.xxhash64("text"))
+        return kept.dropDuplicates(["doc_id", "text_hash"])
+
+    return with_plain_names(docs, distinct)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words, or a whole short item, of the benchmark."""
-    found = decontamination.find_passages(docs, table(spark, folder, "benchmark"))
-    return found.where("n_hit = 0").select(docs.columns)
+    benchmark = table(spark, folder, "benchmark")
+    return with_plain_names(docs, lambda plain: decontamination.find_passages(plain, benchmark).where("n_hit = 0"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,15 +61,18 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     times = F.when(F.max("size") == 0, 1).otherwise(F.round(F.avg("taken") / F.max("size")).cast("int"))
     taken = (
-        source_mix.mix_sources(docs)
+        source_mix.mix_sources(docs.select("doc_id", "text", "source"))
         .withColumn("row_key", F.xxhash64("doc_id", "text_hash"))
         .groupBy("row_key")
         .agg(times.alias("times"))
         .where("times > 0")
     )
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", F.xxhash64("text")))
-    repeated = keyed.join(taken, "row_key").withColumn("turn", F.explode(F.sequence(F.lit(1), "times")))
-    return repeated.select(docs.columns)
+
+    def repeat(plain: DataFrame) -> DataFrame:
+        keyed = plain.withColumn("row_key", F.xxhash64("doc_id", F.xxhash64("text")))
+        return keyed.join(taken, "row_key").withColumn("turn", F.explode(F.sequence(F.lit(1), "times")))
+
+    return with_plain_names(docs, repeat)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

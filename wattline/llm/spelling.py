@@ -117,7 +117,7 @@ def signature(word: str, known: dict[str, tuple[int, int]]) -> tuple[list[dict],
     that ends before it.
     """
     found = [(known[word[i : i + 2]], i) for i in range(len(word) - 1)]
-    last = sorted(found)[PREFIX - 1][0][0]
+    last = sorted(found)[:PREFIX][-1][0][0]
     prefix = [(rank, n, place) for (rank, n), place in found if rank <= last]
     best, first, waiting = (inf,), (inf,), []
     for rank, n, place in prefix:
