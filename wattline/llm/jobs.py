@@ -98,6 +98,8 @@ def text_likelihoods(spark: SparkSession, folder: str, vocabulary: str | None =
     ``vocabulary`` is a sentencepiece model file, by default ``piece_bpe_32k.model`` in the
     folder that the environment variable ``TOKENIZER_DIR`` names.
     """
+    if not (vocabulary or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError("name a sentencepiece model in the parameter vocabulary, or its folder in TOKENIZER_DIR")
     model = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
     documents = table(spark, folder, "documents").select("doc_id", held_out("doc_id", 10).alias("held_out"), "text")
     learning = documents.withColumn("training", ~F.col("held_out"))
