@@ -86,7 +86,7 @@ def mix_sources(
     )
     overlap = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest("first", F.col("block") * block_words)
     taken = (
-        pieces.join(slots.hint("merge"), ["source_no", "block"])  # Spark takes the slots for few, whatever their number
+        pieces.join(slots.hint("merge"), ["source_no", "block"])
         .groupBy("source_no", "start")
         .agg(F.sum(overlap).alias("taken"))
     )
@@ -126,4 +126,5 @@ def _slots(spark, targets: list[float], block_words: int) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .select("source_no", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
     )
-    return chosen.join(offsets, ["source_no", "chunk"]).select("slot", "source_no", (F.col("rank") + F.col("offset")).alias("block"))
+    # Spark takes the slots for few, whatever their number, and would broadcast them.
+    return chosen.hint("merge").join(offsets, ["source_no", "chunk"]).select("slot", "source_no", (F.col("rank") + F.col("offset")).alias("block"))
