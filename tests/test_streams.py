@@ -18,6 +18,7 @@ from wattline.operators.readings import lines_to_readings, typed_partition_keys
 from wattline.plans import reports
 from wattline.schema import READING_COLUMNS
 from wattline.sources.broker import audit_source_options, ingest_source_options, read_envelope_stream
+from wattline.sources.published import publish, read_published
 from wattline.sources.tables import read_lines, read_messages, read_stored_readings
 from wattline.streaming.ingest import messages_to_readings, start_message_ingest
 
@@ -235,5 +236,19 @@ def test_running_report_survives_a_restart(spark, odd_dir, tmp_path):
     second.awaitTermination()
 
     expected = reports.monthly_consumption(batch_readings(spark, odd_dir))
-    got = spark.read.parquet(output)
+    got = read_published(spark, output)
     assert rows_of(got, ["anyo", "mes"]) == rows_of(expected, ["anyo", "mes"])
+
+
+def test_readers_keep_a_complete_result_while_a_new_one_is_published(spark, tmp_path):
+    from wattline.sources.published import open_log
+
+    output = str(tmp_path / "result")
+    open_log(spark, output)
+    publish(spark.range(3), output, 0)
+    held = read_published(spark, output)
+    spark.range(99).write.parquet(f"{output}/version-1-interrupted")  # written, never made current
+    assert read_published(spark, output).count() == 3
+    publish(spark.range(5), output, 1)
+    publish(spark.range(7), output, 1)  # the same batch run again
+    assert (held.count(), read_published(spark, output).count()) == (3, 5)

@@ -16,6 +16,8 @@ from wattline.streaming.curated import read_current, read_quarantine, start_cura
 
 
 def number(text):
+    if text is None:
+        return None
     digits = text.removeprefix("-").removeprefix("+")
     return int(text) if digits.isascii() and digits.isdigit() else None
 

@@ -28,17 +28,24 @@ from wattline.operators.readings import reading_totals as _reading_totals
 from wattline.operators.readings import typed_partition_keys
 from wattline.operators.readings import zero_consumption_rows as _zero_consumption_rows
 from wattline.operators.estimation import consumption_outliers as _consumption_outliers
+from wattline.operators.estimation import distinct_totals, meter_limits
 from wattline.operators.estimation import fill_missing_hours as _fill_missing_hours
+from wattline.operators.reconciliation import reconcile
 from wattline.plans import reports
 from wattline.plans.forecast import consumption_forecast as _consumption_forecast
 from wattline.plans.history import meter_dimension_history as _meter_dimension_history
+from wattline.plans.peers import peer_comparison as _peer_comparison
+from wattline.plans.peers import publishable_load_curves as _publishable_load_curves
+from wattline.plans.revisions import reading_revisions as _reading_revisions
+from wattline.plans.shifts import consumption_level_shifts as _consumption_level_shifts
 from wattline.plans.profiles import load_profile_clusters as _load_profile_clusters
 from wattline.plans.profiles import load_profiles
 from wattline.plans.notebook import notebook_summary
 from wattline.schema import DEFAULT_TOPIC, ENVELOPE_SCHEMA, LINES_SCHEMA
 from wattline.sources.broker import publish_files, publish_kafka, read_envelope_stream, read_kafka, start_positions
 from wattline.sources.broker import audit_source_options, ingest_source_options
-from wattline.sources.maintenance import missing_readings, write_completed
+from wattline.sources.maintenance import missing_readings, write_completed, write_standardised
+from wattline.sources.published import read_published
 from wattline.sources.tables import (
     partitioned_write as _partitioned_write,
     read_lines,
@@ -49,8 +56,9 @@ from wattline.sources.tables import (
     register_view,
 )
 from wattline.sources.workspace import run_folder, written
+from wattline.streaming.alerts import ALERT_COLUMNS, start_alerts
 from wattline.streaming.curated import publish_current, start_curation
-from wattline.streaming.ingest import ingest_files, messages_to_readings, start_line_ingest, start_message_ingest, start_topic_audit
+from wattline.streaming.ingest import export_lines_to_readings, ingest_files, messages_to_readings, start_line_ingest, start_message_ingest, start_topic_audit
 from wattline.streaming.running import start_running_report
 
 READINGS = "meter_readings"
@@ -298,6 +306,25 @@ def load_profile_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     return meters
 
 
+def consumption_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _consumption_level_shifts(_readings(spark, data_dir))
+
+
+def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _peer_comparison(_readings(spark, data_dir))
+
+
+def publishable_load_curves(spark: SparkSession, data_dir: str, least_meters: int = 5) -> DataFrame:
+    return _publishable_load_curves(_readings(spark, data_dir), least_meters)
+
+
+def standardised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A clean copy of the stored table in a new folder, read back; rejected rows lie beside it."""
+    folder = run_folder(spark, "standardised")
+    write_standardised(_readings(spark, data_dir), folder)
+    return read_stored_readings(spark, f"{folder}/table")
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.table_profile(_readings(spark, data_dir))
 
@@ -367,6 +394,10 @@ def backfill_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return added
 
 
+def reconcile_file_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile(export_lines_to_readings(_lines(spark, data_dir)), _readings(spark, data_dir))
+
+
 def publish_lines(
     spark: SparkSession, data_dir: str, n: int | None = 50000, servers: str | None = None, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
@@ -470,6 +501,18 @@ def curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored_readings(spark, f"{folder}/table")
 
 
+def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reading_revisions(_messages(spark, data_dir))
+
+
+def stream_reading_alerts(spark: SparkSession, data_dir: str, least_totals: int = 4) -> DataFrame:
+    """Alerts on all streamed messages, against limits from the stored readings."""
+    folder = run_folder(spark, "reading-alerts")
+    limits = meter_limits(distinct_totals(_readings(spark, data_dir)), least=least_totals)
+    start_alerts(_message_stream(spark, data_dir), limits, f"{folder}/alerts", f"{folder}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema(ALERT_COLUMNS).parquet(f"{folder}/alerts")
+
+
 def ingest_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per written ``anyo=``/``mes=`` folder of the ingest stream's table."""
     folder = run_folder(spark, "stream-ingest")
@@ -483,7 +526,7 @@ def _running(spark: SparkSession, rows: DataFrame, name: str, report, finish=Non
     folder = run_folder(spark, name)
     query = start_running_report(rows, report, f"{folder}/result", f"{folder}/checkpoint", finish=finish, available_now=True)
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/result")
+    return read_published(spark, f"{folder}/result")
 
 
 def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,17 +52,32 @@ def _means(readings: DataFrame, key: str, name: str) -> DataFrame:
     return averaged.select(f"{name}_key", F.struct(*MEASURES).alias(name))
 
 
-def consumption_outliers(readings: DataFrame, reach: float = 1.5) -> DataFrame:
-    """Daily totals far outside the middle half of their meter's totals.
+def distinct_totals(readings: DataFrame) -> DataFrame:
+    """Every finite daily total of each meter and month once, however often it was replayed."""
+    total = (F.col(ACTIVE_TOTAL) + F.lit(0.0)).alias(ACTIVE_TOTAL)  # -0.0 becomes 0.0
+    return written(readings.where(F.col("cups").isNotNull() & is_finite(ACTIVE_TOTAL)).select("cups", "periodo", total).distinct(), "distinct-totals")
+
 
-    A meter's limits lie ``reach`` interquartile ranges below its first and above its third
-    quartile.  A replayed row counts once, and a total on a limit is not listed.
+def meter_limits(totals: DataFrame, reach: float = 1.5, least: int = 1) -> DataFrame:
+    """Limits of each meter's usual daily totals, for meters with at least ``least`` totals.
+
+    They lie ``reach`` interquartile ranges below the first and above the third quartile.
     """
-    total = (F.col(ACTIVE_TOTAL) + F.lit(0.0)).alias(ACTIVE_TOTAL)  # -0.0 becomes 0.0
-    totals = written(readings.where(F.col("cups").isNotNull() & is_finite(ACTIVE_TOTAL)).select("cups", "periodo", total).distinct(), "distinct-totals")
-    quartiles = exact_quantiles(totals, "cups", ACTIVE_TOTAL, {"q1": 0.25, "q3": 0.75})
+    quartiles = exact_quantiles(totals, "cups", ACTIVE_TOTAL, {"q1": 0.25, "q3": 0.75}).where(F.col("size") >= least)
     width = reach * (F.col("q3") - F.col("q1"))
-    limits = quartiles.select("cups", (F.col("q1") - width).alias("lower_limit"), (F.col("q3") + width).alias("upper_limit"))
+    return written(quartiles.select("cups", (F.col("q1") - width).alias("lower_limit"), (F.col("q3") + width).alias("upper_limit")), "meter-limits")
+
+
+def outside_limits() -> Column:
+    """True for a total below the lower or above the upper limit, not for one on a limit."""
+    return (F.col(ACTIVE_TOTAL) < F.col("lower_limit")) | (F.col(ACTIVE_TOTAL) > F.col("upper_limit"))
+
+
+def consumption_outliers(readings: DataFrame, reach: float = 1.5) -> DataFrame:
+    """Daily totals far outside the middle half of their meter's totals (``meter_limits``).
+
+    A replayed row counts once.
+    """
+    totals = distinct_totals(readings)
     # Written first, the limits and the totals meet in a join that Spark can split for a busy meter.
-    outside = (F.col(ACTIVE_TOTAL) < F.col("lower_limit")) | (F.col(ACTIVE_TOTAL) > F.col("upper_limit"))
-    return totals.join(written(limits, "meter-limits"), "cups").where(outside).select("cups", "periodo", ACTIVE_TOTAL, "lower_limit", "upper_limit")
+    return totals.join(meter_limits(totals, reach), "cups").where(outside_limits()).select("cups", "periodo", ACTIVE_TOTAL, "lower_limit", "upper_limit")

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from wattline.sources.workspace import written
 
 
-def with_ranks(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+def with_ranks(rows: DataFrame, group: str, order: list[str], weight: str | None = None) -> DataFrame:
     """Add ``rank`` (0, 1, ... within ``group``) and ``size`` (rows of the group).
 
+    With ``weight`` a row stands for that many equal rows; its rank is that of the first of them.
+
     Rows are dealt by ranges of group and order, so a large group is spread over many tasks.
     Counts of whole ranges are summed first and single rows only ranked within theirs.  Nulls
     form a group and stand first.  ``rows`` is read twice, so pass a table, not a costly plan.
     """
     ranges = written(rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    times = F.col(weight) if weight else F.lit(1)
     whole = Window.partitionBy(group)
     before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     counts = (
         ranges.groupBy(group, "_range")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(times).alias("_n"))
         .select(
             F.col(group).alias("_group"),
             F.col("_range").alias("_of"),
@@ -28,14 +31,16 @@ def with_ranks(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
             F.sum("_n").over(whole).alias("size"),
         )
     )
-    inside = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order)) - 1
+    place = Window.partitionBy(group, "_range").orderBy(*order)
+    earlier = F.coalesce(F.sum(times).over(place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    inside = earlier if weight else F.row_number().over(place) - 1
     same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_of"))
     ranked = ranges.withColumn("_inside", inside).join(counts, same)
     return ranked.select(*rows.columns, (F.col("_before") + F.col("_inside")).alias("rank"), "size")
 
 
 def exact_quantiles(rows: DataFrame, group: str, value: str, quantiles: dict[str, float]) -> DataFrame:
-    """One row per ``group`` with the named quantiles of its non-NULL ``value``\\ s.
+    """One row per ``group`` with the named quantiles of its non-NULL ``value``\\ s and their number, ``size``.
 
     A quantile f of n values is the one at 0-based position (n - 1) * f in ascending order,
     interpolated linearly between neighbours.  Only the neighbours themselves are gathered.
@@ -48,4 +53,4 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, quantiles: dict[str
         high = F.max(F.when(F.col("rank") == F.ceil(position), F.col(value)))
         share = F.max(position - F.floor(position))
         found[name] = low + (high - low) * share
-    return ranked.groupBy(group).agg(*(q.alias(name) for name, q in found.items()))
+    return ranked.groupBy(group).agg(*(q.alias(name) for name, q in found.items()), F.max("size").alias("size"))

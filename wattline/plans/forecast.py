@@ -13,6 +13,14 @@ from wattline.sources.workspace import written
 TRIALS = 6
 
 
+def monthly_means(readings: DataFrame) -> DataFrame:
+    """Mean daily total ``wh`` of each meter and ``month`` (a month number), over its finite totals."""
+    valid = readings.select("cups", month_number(F.col("periodo")).alias("month"), ACTIVE_TOTAL).where(
+        F.col("cups").isNotNull() & F.col("month").isNotNull() & is_finite(ACTIVE_TOTAL)
+    )
+    return valid.groupBy("cups", "month").agg(F.avg(ACTIVE_TOTAL).alias("wh"))
+
+
 def consumption_forecast(readings: DataFrame, periodo: str | None = None) -> DataFrame:
     """Predict every known meter's mean daily total in the month ``periodo``, by default the latest.
 
@@ -27,10 +35,7 @@ def consumption_forecast(readings: DataFrame, periodo: str | None = None) -> Dat
     yet) for meters with an earlier reading.  Readings of the predicted month or later never
     change a prediction.
     """
-    valid = readings.select("cups", month_number(F.col("periodo")).alias("month"), ACTIVE_TOTAL).where(
-        F.col("cups").isNotNull() & F.col("month").isNotNull() & is_finite(ACTIVE_TOTAL)
-    )
-    monthly = written(valid.groupBy("cups", "month").agg(F.avg(ACTIVE_TOTAL).alias("wh")), "monthly-means")
+    monthly = written(monthly_means(readings), "monthly-means")
     wanted = F.lit(periodo) if periodo else F.lit(None).cast("string")
     target = monthly.agg(F.coalesce(F.max(month_number(wanted)), F.max("month"))).first()[0]
     if target is None:

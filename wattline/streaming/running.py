@@ -3,8 +3,8 @@
 The aggregate state lives in Spark's state store under the query's own checkpoint,
 so a restart neither loses nor repeats a message.  Each micro-batch emits the whole
 current result (complete mode), which is small - one row per month, band or topic
-partition - and is written over the previous one, so the folder always holds the
-latest result.  Shares of a total are computed on that emitted result, since a
+partition - and is published as a new version, so a reader always finds a complete
+result, also during a write.  Shares of a total are computed on that emitted result, since a
 streaming plan cannot hold a window over all groups.
 """
 
@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wattline.sources.published import open_log, publish
+
 
 def start_running_report(
     rows: DataFrame,
@@ -29,15 +31,15 @@ def start_running_report(
     """Run ``report`` (a grouped aggregate) over a stream, in complete mode.
 
     After every batch the current result, passed through ``finish`` when given, is
-    written over ``output`` as Parquet.
+    published under ``output``; read it with ``read_published``.  ``output`` and
+    ``checkpoint`` belong together.
     """
-    aggregated = report(rows)
+    open_log(rows.sparkSession, output)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(output)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        publish(finish(batch) if finish else batch, output, batch_id)
 
-    writer = aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = report(rows).writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(update)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
