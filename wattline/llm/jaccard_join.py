@@ -24,6 +24,7 @@ from wattline.llm.words import LOWER, texts
 SKETCH_WORDS = 16
 FLUSH = 2_000_000
 PARTNERS = 16
+MARKS = 2
 FEW = 1000  # a turn that links fewer than one set in so many is the last but one
 
 
@@ -91,13 +92,14 @@ def similar_groups(documents: DataFrame, percent: int = 75, width: int = 5, freq
         "distinct-sets",
     )
     shared = staged(_shared_columns(described), "shared-shingles")
+    marked = staged(sets.select("set_id", "size", "sketch").join(_marks(shared), "set_id"), "marked-sets")
 
     # First compare each set with one set of every column, then with some, as long as that joins
     # many groups.  Pairs within a group need no further look, so few are left in the end.
     links = staged(_verify(_pairs_with_one(shared), sets, rows, width, percent, filter_bits), "similar-pairs")
     groups, partners = _groups(links), PARTNERS
     for turn in count():
-        entries = staged(_open_columns(shared, groups).join(sets.select("set_id", "size", "sketch"), "set_id"), "open-columns")
+        entries = staged(_open_columns(shared, groups).join(marked, "set_id"), "open-columns")
         n_open = entries.select("set_id").distinct().count()
         if not n_open:
             break
@@ -181,19 +183,28 @@ def _describe(rows: DataFrame, width: int, percent: int, common: np.ndarray) ->
 def _shared_columns(described: DataFrame) -> DataFrame:
     """Entries of the matrix's leading columns, for columns with two sets or more.
 
-    ``place`` is the column's place in the common order of the set's n-grams.  Columns that hold the same sets become one.  Its number is made of its sets' numbers, so if
+    Columns that hold the same sets become one.  Its number is made of its sets' numbers, so if
     two others ever share it, their sets are compared with each other as well, and no pair is lost.
     """
     column = Window.partitionBy("shingle")
     entries = (
-        described.select("set_id", F.posexplode("lead").alias("place", "shingle"))
-        .select("shingle", "set_id", "place", F.min("set_id").over(column).alias("low"), F.max("set_id").over(column).alias("high"))
+        described.select("set_id", F.explode("lead").alias("shingle"))
+        .select("shingle", "set_id", F.min("set_id").over(column).alias("low"), F.max("set_id").over(column).alias("high"))
         .where("low <> high")
-        .select("shingle", "set_id", "place")
+        .select("shingle", "set_id")
         .distinct()
     )
-    numbered = entries.select("set_id", "place", F.bit_xor(F.xxhash64("set_id")).over(column).alias("column_id"))
-    return numbered.groupBy("set_id", "column_id").agg(F.min("place").alias("place"))
+    return entries.select("set_id", F.bit_xor(F.xxhash64("set_id")).over(column).alias("column_id")).distinct()
+
+
+def _mark(i: int) -> Column:
+    """The column's place in the ``i``-th order; no two columns have the same."""
+    return F.xxhash64(F.lit(i), "column_id")
+
+
+def _marks(shared: DataFrame) -> DataFrame:
+    """For each set its first column in each of ``MARKS`` random orders."""
+    return shared.groupBy("set_id").agg(F.array(*(F.min(_mark(i)) for i in range(MARKS))).alias("marks"))
 
 
 def _open_columns(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -204,7 +215,7 @@ def _open_columns(shared: DataFrame, groups: DataFrame) -> DataFrame:
         .withColumn("group", F.coalesce("group", "set_id"))
         .withColumns({"low": F.min("group").over(column), "high": F.max("group").over(column)})
         .where("low <> high")
-        .select("column_id", "set_id", "group", "place")
+        .select("column_id", "set_id", "group")
     )
 
 
@@ -217,8 +228,8 @@ def _pairs_with_one(entries: DataFrame) -> DataFrame:
 def _close_pairs(entries: DataFrame, percent: int, partners: int | None, turn: int) -> DataFrame:
     """Pairs of one column and different groups whose sizes and sketches allow a link.
 
-    In the first column that two sets share, neither can have more members in common than it has
-    from there on; pairs that would need more are left out.
+    Similar sets share many columns.  If their first columns are the same in one of the orders, they
+    are paired in that column alone.  It is open, as sets of different groups are in it.
 
     Each set is paired with ``partners`` sets of the column, others in every ``turn``, or with all.
     """
@@ -227,9 +238,11 @@ def _close_pairs(entries: DataFrame, percent: int, partners: int | None, turn: i
         nth = F.row_number().over(Window.partitionBy("column_id").orderBy(F.xxhash64(F.lit(turn), "set_id")))
         b, ordered = entries.withColumn("nth", nth).where(F.col("nth") <= partners), F.lit(True)
     close = (F.col("a.column_id") == F.col("b.column_id")) & ordered & (F.col("a.group") != F.col("b.group"))
-    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    enough = rest * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent
-    pairs = a.join(b.alias("b"), close & enough & _may_link(percent))
+    here = F.lit(True)
+    for i in reversed(range(MARKS)):
+        first = F.col("a.marks")[i]
+        here = F.when(first == F.col("b.marks")[i], first == F.xxhash64(F.lit(i), "a.column_id")).otherwise(here)
+    pairs = a.join(b.alias("b"), close & _may_link(percent) & here)
     return pairs.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
 
 
