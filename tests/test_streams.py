@@ -252,3 +252,21 @@ def test_readers_keep_a_complete_result_while_a_new_one_is_published(spark, tmp_
     publish(spark.range(5), output, 1)
     publish(spark.range(7), output, 1)  # the same batch run again
     assert (held.count(), read_published(spark, output).count()) == (3, 5)
+
+
+def test_the_audit_reads_a_topic_from_its_latest_offset(spark, odd_dir, tmp_path):
+    from unittest.mock import MagicMock
+
+    from wattline.streaming.ingest import start_kafka_audit
+
+    topic = staged_topic(spark, odd_dir, str(tmp_path / "topic"), 100_000)
+    session = MagicMock()  # stands in for a session with the Kafka connector
+    source = session.readStream.format.return_value.options
+    source.return_value.load.return_value = read_envelope_stream(spark, topic)
+    query = start_kafka_audit(session, str(tmp_path / "lines"), str(tmp_path / "checkpoint"), "broker:9092", "meters")
+    query.processAllAvailable()
+    query.stop()
+    session.readStream.format.assert_called_once_with("kafka")
+    assert source.call_args.kwargs == audit_source_options("broker:9092", "meters")
+    assert source.call_args.kwargs["startingOffsets"] == "latest"
+    assert spark.read.parquet(str(tmp_path / "lines")).count() == read_messages(spark, topic).count()

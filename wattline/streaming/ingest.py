@@ -145,3 +145,17 @@ def start_kafka_ingest(
     options = ingest_source_options(servers, topic, max_per_trigger=max_per_trigger, min_partitions=min_partitions)
     envelopes = spark.readStream.format("kafka").options(**options).load()
     return start_message_ingest(envelopes, output, checkpoint, trigger=trigger, files_per_month=files_per_month, query_name=query_name)
+
+
+def start_kafka_audit(
+    spark, output: str, checkpoint: str, servers: str, topic: str, trigger: str | None = DEFAULT_TRIGGER, max_per_trigger: int | None = None
+) -> StreamingQuery:
+    """The audit of a Kafka topic: every message sent after its first start, decoded, into ``output``.
+
+    A restart on the same checkpoint resumes from its saved offsets, so messages sent in between are audited too.
+    """
+    from wattline.sources.broker import audit_source_options
+
+    options = audit_source_options(servers, topic, max_per_trigger=max_per_trigger)
+    envelopes = spark.readStream.format("kafka").options(**options).load()
+    return start_topic_audit(envelopes, output, checkpoint, trigger=trigger)
