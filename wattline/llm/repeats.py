@@ -5,7 +5,8 @@ and by where the anchor stands in it.  Equal passages have equal anchors.  First
 passages with one anchor go into the bucket of the bytes they all share.  A bucket with one
 entry has no repeats.  Next, entries are told apart by the bytes that they cover together: if
 all agree, every passage in the bucket is repeated.  Only the other buckets, which lie where
-copies begin, end or differ, are refined down to single passages.
+copies begin, end or differ, are refined down to single passages.  What a batch of documents
+already holds twice is settled there, and one entry of it meets those of other batches.
 """
 
 from __future__ import annotations
@@ -53,12 +54,33 @@ def blocks(text: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 def _stacked(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
     """One batch of the columns in ``parts``, of which ``row_key`` and others are 64-bit integers."""
-    small = ("first", "last", "start")
+    small = ("first", "last")
     columns = zip(*parts) if parts else ([] for _ in names)
     kinds = (np.int32 if name in small else np.int64 for name in names)
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, k), *c]).astype(k)) for k, c in zip(kinds, columns)], names)
 
 
+def _settle(ids: np.ndarray, keys: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    """Tell which entries of a batch have a twin in it, so that a common passage stays small.
+
+    Returns a mask of the entries with twins, one entry for each group of them, and the places
+    of all of them: the bucket, identifier, key, first and last start, and 2 as their number.
+    Neighbouring places are joined, and each has a bucket of its own.
+    """
+    order = np.argsort(ids)
+    same = ids[order[1:]] == ids[order[:-1]]
+    twin = np.zeros(len(ids), bool)
+    twin[order[1:]] |= same
+    twin[order[:-1]] |= same
+    one_each = np.flatnonzero(twin)[np.unique(ids[twin], return_index=True)[1]]
+
+    keys, first, last = keys[twin], first[twin], last[twin]
+    new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (first[1:] != last[:-1] + 1))[: len(keys)])
+    keys, first, last = keys[new], first[new], last[np.append(new[1:], len(last))[: len(new)] - 1]
+    own = mix(keys.view(np.uint64) + first.astype(np.uint64)).view(np.int64)
+    return twin, one_each, (own, own, keys, first, last, np.full(len(new), 2))
+
+
 def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """Remove every byte that stands in a passage of ``length`` bytes found elsewhere too.
 
@@ -83,14 +105,19 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
             found = []
             for key, text in zip(batch["row_key"].to_pylist(), batch["text"].to_pylist()):
                 bucket, inside, first, last = blocks(text, length)
-                found.append((bucket, inside, np.full(len(first), key), first.astype(np.int32), last.astype(np.int32)))
-            yield _stacked(found, ["bucket", "inside", "row_key", "first", "last"])
+                found.append((bucket, inside, np.full(len(first), key), first, last, np.ones(len(first), np.int64)))
+            if found:
+                entries = [np.concatenate(c) for c in zip(*found)]
+                twin, one_each, settled = _settle(*entries[1:5])
+                # One of the twins stays in the bucket, to be compared with what other batches hold.
+                twin[one_each] = False
+                yield _stacked([tuple(c[~twin] for c in entries), settled], ["bucket", "inside", "row_key", "first", "last", "copies"])
 
     bucket = Window.partitionBy("bucket")
     entries = rows.select("row_key", "text").where(F.octet_length("text") >= length)
     runs = (
-        entries.mapInArrow(cut, "bucket long, inside long, row_key long, first int, last int")
-        .withColumns({"n": F.count("*").over(bucket), "low": F.min("inside").over(bucket), "high": F.max("inside").over(bucket)})
+        entries.mapInArrow(cut, "bucket long, inside long, row_key long, first int, last int, copies long")
+        .withColumns({"n": F.sum("copies").over(bucket), "low": F.min("inside").over(bucket), "high": F.max("inside").over(bucket)})
         .where("n > 1")
         .groupBy("row_key")
         .agg(F.collect_set(F.struct("first", "last", F.expr("low = high").alias("sure"))).alias("runs"))
@@ -101,30 +128,35 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            single = []
-            for key, text, copies, found in zip(*(batch[c].to_pylist() for c in ("row_key", "text", "copies", "runs"))):
-                starts = [np.arange(r["first"], r["last"] + 1) for r in found if not r["sure"]]
+            found = []
+            for key, text, copies, places in zip(*(batch[c].to_pylist() for c in ("row_key", "text", "copies", "runs"))):
+                starts = [np.arange(r["first"], r["last"] + 1) for r in places if not r["sure"]]
                 if starts:
-                    starts = np.concatenate(starts)
+                    starts = np.unique(np.concatenate(starts))
                     passages = Fingerprints(text)(starts, starts + length).view(np.int64)
-                    single.append((passages, np.full(len(starts), key), starts.astype(np.int32), np.full(len(starts), copies)))
-            yield _stacked(single, ["passage", "row_key", "start", "copies"])
+                    found.append((passages, np.full(len(starts), key), starts, starts, np.full(len(starts), min(copies, 2))))
+            if found:
+                entries = [np.concatenate(c) for c in zip(*found)]
+                twin, one_each, (own, _, *settled) = _settle(*entries[:4])
+                entries[4][one_each] = 2
+                twin[one_each] = False
+                yield _stacked([tuple(c[~twin] for c in entries), (own, *settled)], ["passage", "row_key", "first", "last", "copies"])
 
     single = (
-        affected.mapInArrow(refine, "passage long, row_key long, start int, copies long")
+        affected.mapInArrow(refine, "passage long, row_key long, first int, last int, copies long")
         .withColumn("n", F.sum("copies").over(Window.partitionBy("passage")))
         .where("n > 1")
         .groupBy("row_key")
-        .agg(F.collect_list("start").alias("starts"))
+        .agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text, found, starts in zip(*(batch[c].to_pylist() for c in ("row_key", "text", "runs", "starts"))):
+            for key, text, found, repeated in zip(*(batch[c].to_pylist() for c in ("row_key", "text", "runs", "repeated"))):
                 edges = np.zeros(len(text) + 1, np.int64)
                 sure = [(r["first"], r["last"] + length) for r in found if r["sure"]]
-                sure += [(start, start + length) for start in starts or ()]
+                sure += [(r["first"], r["last"] + length) for r in repeated or ()]
                 if sure:
                     np.add.at(edges, [a for a, _ in sure], 1)
                     np.add.at(edges, [b for _, b in sure], -1)
