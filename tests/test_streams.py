@@ -16,11 +16,12 @@ from wattline.operators import audit
 from wattline.operators.lines import cap_records
 from wattline.operators.readings import lines_to_readings, typed_partition_keys
 from wattline.plans import reports
-from wattline.schema import READING_COLUMNS
-from wattline.sources.broker import audit_source_options, ingest_source_options, read_envelope_stream
+from wattline.schema import ENVELOPE_SCHEMA, READING_COLUMNS
+from wattline.sources.broker import audit_source_options, ingest_source_options, read_envelope_stream, start_positions
 from wattline.sources.published import publish, read_published
 from wattline.sources.tables import read_lines, read_messages, read_stored_readings
 from wattline.streaming.ingest import messages_to_readings, start_message_ingest
+from wattline.streaming.start import read_envelope_stream_from
 
 
 def same_multiset(a, b):
@@ -144,13 +145,38 @@ def test_end_to_end_monthly(spark, odd_dir):
 def test_start_positions(spark, odd_dir):
     assert ingest_source_options()["startingOffsets"] == "earliest"
     assert audit_source_options()["startingOffsets"] == "latest"
-    positions = jobs.stream_start_position(spark, odd_dir).collect()
     messages = read_messages(spark, jobs.table_path(odd_dir, jobs.MESSAGES))
-    expected = {
-        (r.topic, r.partition): (r.lo, r.hi + 1)
-        for r in messages.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-    }
-    assert {(r.topic, r.partition): (r.ingest_start, r.audit_start) for r in positions} == expected
+    offsets = {}
+    for r in messages.collect():
+        offsets.setdefault((r.topic, r.partition), []).append(r.offset)
+    found = {(r.topic, r.partition): (r.earliest, r.latest) for r in start_positions(messages).collect()}
+    assert found == {k: (min(v), max(v) + 1) for k, v in offsets.items()}
+
+
+@pytest.mark.parametrize("first, then", [("earliest", "latest"), ("latest", "earliest")])
+def test_saved_progress_wins_over_another_start_option(spark, tmp_path, first, then):
+    # Made-up messages: two before the first start, and later more of them, some on a new partition.
+    topic, progress, output = (str(tmp_path / n) for n in ("topic", "progress", "output"))
+
+    def send(*places):
+        rows = [(None, b"x", "t", p, o, dt.datetime(2024, 1, 1), 0) for p, o in places]
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+
+    def read(option):
+        stream = read_envelope_stream_from(spark, topic, progress, option).select("partition", "offset")
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "checkpoint"))
+        writer.trigger(availableNow=True).start(output).awaitTermination()
+        return sorted(map(tuple, spark.read.schema("partition int, offset long").parquet(output).collect()))
+
+    early = [(0, 0), (0, 1)]
+    send(*early)
+    before = early if first == "earliest" else []
+    assert read(first) == before
+    send((0, 2), (1, 0))
+    assert read(then) == [*before, (0, 2), (1, 0)]
+    assert read(then) == [*before, (0, 2), (1, 0)]
+    with pytest.raises(ValueError):
+        read_envelope_stream_from(spark, topic, progress, "newest")
 
 
 def test_kafka_ingest_options():

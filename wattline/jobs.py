@@ -42,8 +42,7 @@ from wattline.plans.profiles import load_profile_clusters as _load_profile_clust
 from wattline.plans.profiles import load_profiles
 from wattline.plans.notebook import notebook_summary
 from wattline.schema import DEFAULT_TOPIC, ENVELOPE_SCHEMA, LINES_SCHEMA
-from wattline.sources.broker import publish_files, publish_kafka, read_envelope_stream, read_kafka, start_positions
-from wattline.sources.broker import audit_source_options, ingest_source_options
+from wattline.sources.broker import publish_files, publish_kafka, read_envelope_stream, read_kafka
 from wattline.sources.maintenance import missing_readings, write_completed, write_standardised
 from wattline.sources.published import read_published
 from wattline.sources.tables import (
@@ -454,32 +453,16 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     Measures how much late data reaches the stream: such rows land in month folders the
     ingest has already written. The month is that of the payload's ``periodo``.
     """
-    keep = ("topic", "partition", "offset")
-    lines = _messages(spark, data_dir).select(*keep, decode_utf8(F.col("value")).alias("value"))
-    periodo = F.col("periodo")
-    periods = _parse_readings(lines, keep=keep).select(
-        *keep, period_year(periodo).alias("anyo"), period_month(periodo).alias("mes")
+    # The second field is enough, so the rest of the line stays unsplit.
+    periodo = F.trim(F.get(F.split(decode_utf8(F.col("value")), ",", 3), 1))
+    periods = (
+        _messages(spark, data_dir)
+        .select("topic", "partition", "offset", periodo.alias("periodo"))
+        .select("topic", "partition", "offset", period_year(F.col("periodo")).alias("anyo"), period_month(F.col("periodo")).alias("mes"))
     )
     return audit.late_messages(typed_partition_keys(periods))
 
 
-def stream_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each reader starts on its first run, per topic partition, with its source option.
-
-    The ingest starts at the earliest offset and the audit after the latest; a saved
-    checkpoint overrides both on every later run.
-    """
-    positions = start_positions(_messages(spark, data_dir))
-    return positions.select(
-        "topic",
-        "partition",
-        F.col("earliest").alias("ingest_start"),
-        F.col("latest").alias("audit_start"),
-        F.lit(ingest_source_options()["startingOffsets"]).alias("ingest_option"),
-        F.lit(audit_source_options()["startingOffsets"]).alias("audit_option"),
-    )
-
-
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.readStream.schema(ENVELOPE_SCHEMA).parquet(stream_path(data_dir, MESSAGES))
 

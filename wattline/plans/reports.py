@@ -528,7 +528,7 @@ def meter_dimension_changes(readings: DataFrame) -> DataFrame:
     )
     per_meter = combos.groupBy("cups").agg(
         _rows().alias("combinations"),
-        F.count_distinct("tarifa").alias("tariffs"),
+        F.size(F.collect_set("tarifa")).cast("long").alias("tariffs"),
         F.min("first_p").alias("first_periodo"),
         F.max("last_p").alias("last_periodo"),
     )
