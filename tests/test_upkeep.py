@@ -119,6 +119,14 @@ def test_compaction_keeps_rows_and_leaves_few_files(spark, data_root, tmp_path):
     assert max(r.files_after for r in small) > 1 and sum(r.rows for r in small) == sum(counts.values())
 
 
+def test_compaction_reads_the_old_files_twice(spark, data_root, tmp_path):
+    """Once to describe the table and once to write it anew; the report reads none of them."""
+    readings = read_readings(spark, str(data_root / "odd" / "meter_readings.parquet"), partitioned=False).limit(50)
+    write_partitioned(readings, str(tmp_path / "old"))
+    report = compact_table(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert not [f for f in report.inputFiles() if str(tmp_path) in f]
+
+
 def test_compaction_reports_lost_rows(spark, data_root, tmp_path, monkeypatch):
     from wattline.sources import maintenance
 
