@@ -2,7 +2,7 @@
 
 import random
 
-from wattline.llm import jaccard_join
+from wattline.llm import components, jaccard_join
 
 
 def test_compared_pairs_grow_in_proportion_to_a_group(spark, monkeypatch):
@@ -34,3 +34,22 @@ def test_compared_pairs_grow_in_proportion_to_a_group(spark, monkeypatch):
                     group = [low if g == high else g for g in group]
         assert groups == (set(group) if copies < 500 else {0})
     assert compared[1] < 8 * compared[0] + 1000
+
+
+def test_sets_are_grouped_again_only_after_new_links(spark, monkeypatch):
+    grouped, connected = [], jaccard_join.connected
+    monkeypatch.setattr(jaccard_join, "connected", lambda links: grouped.append(1) or connected(links))
+    # Made-up texts; every two share a phrase and nothing else.
+    rows = [(i, f"p{i // 2} q r s t " + " ".join(f"w{i}x{k}" for k in range(3))) for i in range(60)]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == 60
+    assert len(grouped) == 1
+
+
+def test_long_chains_of_links_need_few_rounds(spark, monkeypatch):
+    rounds, staged = [], components.staged
+    monkeypatch.setattr(components, "staged", lambda df, name: rounds.append(name) or staged(df, name))
+    nodes = random.Random(1).sample(range(200), 200)
+    links = spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long")
+    assert {(r.node, r.component) for r in components.connected(links).collect()} == {(n, 0) for n in nodes}
+    assert rounds.count("labels") < 16
