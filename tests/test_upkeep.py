@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import brute
 from tests.compare import assert_same_rows, rows_of
 from wattline import jobs
-from wattline.schema import ENVELOPE_SCHEMA, READING_COLUMNS
+from wattline.schema import ENVELOPE_SCHEMA, READING_COLUMNS, READINGS_SCHEMA
 from wattline.sources.broker import read_envelope_stream
 from wattline.sources.maintenance import compact_table, missing_readings
 from wattline.sources.tables import read_messages, read_readings, read_stored_readings, write_partitioned
@@ -119,10 +119,11 @@ def test_compaction_keeps_rows_and_leaves_few_files(spark, data_root, tmp_path):
     assert max(r.files_after for r in small) > 1 and sum(r.rows for r in small) == sum(counts.values())
 
 
-def test_compaction_reads_the_old_files_twice(spark, data_root, tmp_path):
+def test_compaction_reads_the_old_files_twice(spark, tmp_path):
     """Once to describe the table and once to write it anew; the report reads none of them."""
-    readings = read_readings(spark, str(data_root / "odd" / "meter_readings.parquet"), partitioned=False).limit(50)
-    write_partitioned(readings, str(tmp_path / "old"))
+    month = {"anyo": F.lit(2024), "mes": F.col("id") % 3 + 1}
+    rows = spark.range(30).select(*(month.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in READINGS_SCHEMA))
+    write_partitioned(rows, str(tmp_path / "old"))
     report = compact_table(spark, str(tmp_path / "old"), str(tmp_path / "new"))
     assert not [f for f in report.inputFiles() if str(tmp_path) in f]
 
