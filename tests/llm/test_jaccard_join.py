@@ -3,6 +3,7 @@
 import random
 
 from wattline.llm import components, jaccard_join
+from wattline.llm.staging import in_few_files, staged
 
 
 def test_compared_pairs_grow_in_proportion_to_a_group(spark, monkeypatch):
@@ -53,3 +54,9 @@ def test_long_chains_of_links_need_few_rounds(spark, monkeypatch):
     links = spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long")
     assert {(r.node, r.component) for r in components.connected(links).collect()} == {(n, 0) for n in nodes}
     assert rounds.count("labels") < 16
+
+
+def test_few_rows_are_staged_in_few_files(spark):
+    rows = staged(in_few_files(spark.range(0, 1000, 1, 200), 1000), "few-rows")
+    assert len(rows.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in rows.collect()) == list(range(1000))
