@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import pytest
 
+from wattline.llm import repeats
 from wattline.llm.repeats import remove_repeats
 
 
@@ -29,3 +30,16 @@ def test_common_and_shifted_passages_equal_all_windows(spark, partitions):
     documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
     found = remove_repeats(documents, 50).drop("kept").collect()
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_texts_that_share_nothing_are_not_moved(spark, monkeypatch):
+    moved, likely_among = [], repeats.likely_among
+    monkeypatch.setattr(repeats, "likely_among", lambda *a: moved.append(likely_among(*a)) or moved[-1])
+    # Made-up texts: 200 that share nothing, and two with a common end.
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    end = text(80)
+    documents = spark.createDataFrame([(i, text(120) + end * (i < 2)) for i in range(202)], "doc_id long, text string")
+    found = remove_repeats(documents, 50).where("n_removed > 0").collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == [(0, 80), (1, 80)]
+    assert 2 <= moved[0].count() < 10
