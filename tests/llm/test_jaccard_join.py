@@ -47,6 +47,61 @@ def test_sets_are_grouped_again_only_after_new_links(spark, monkeypatch):
     assert len(grouped) == 1
 
 
+def test_narrow_columns_are_compared_once(spark, monkeypatch):
+    compared, close_pairs = [], jaccard_join._close_pairs
+
+    def noted(entries, *how):
+        compared.extend(r.column_id for r in entries.select("column_id").distinct().collect())
+        return close_pairs(entries, *how)
+
+    monkeypatch.setattr(jaccard_join, "_close_pairs", noted)
+    # Made-up texts; every three share a phrase and nothing else.
+    rows = [(i, f"p{i // 3} q r s t " + " ".join(f"w{i}x{k}" for k in range(3))) for i in range(60)]
+    jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert compared and len(compared) == len(set(compared))
+
+
+def test_sketches_are_not_moved_for_sets_of_unlike_sizes(spark, monkeypatch):
+    moved, verify = [], jaccard_join._verify
+    monkeypatch.setattr(jaccard_join, "_verify", lambda pairs, *how: moved.append(pairs.count()) or verify(pairs, *how))
+    # Made-up texts; each long one shares a phrase with a short one.
+    rows = [(i, f"p{i // 2} q r s t " + " ".join(f"w{i}x{k}" for k in range(40 * (i % 2)))) for i in range(60)]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == 60
+    assert not any(moved)
+
+
+def test_links_are_found_in_narrow_and_wide_columns(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "NARROW", 4)
+    monkeypatch.setattr(jaccard_join, "PARTNERS", 1)
+    rng = random.Random(3)
+    rows, sets = [], []
+    for family in range(12):  # made-up families of 2 to 13 near copies
+        words = [f"f{family}w{i}" for i in range(80)]
+        for _ in range(family + 2):
+            text = list(words)
+            for place in rng.sample(range(80), 2):
+                text[place] = f"x{rng.random()}"
+            rows.append((len(rows), " ".join(text)))
+            sets.append({tuple(text[i : i + 5]) for i in range(76)})
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(group))
+
+
+def test_rows_without_id_or_text_and_repeated_ids_stay(spark):
+    # Made-up odd rows.
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "A b c d e f"), (None, None), (2, None), (3, " "), (None, "x y"), (4, "x y"), (None, "z")]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, 2, 1), (1, 2, 1), (None, 2, 1), (None, 0, None), (2, 0, 2), (3, 0, 3), (None, 1, 4), (4, 1, 4), (None, 1, None)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
 def test_long_chains_of_links_need_few_rounds(spark, monkeypatch):
     rounds, staged = [], components.staged
     monkeypatch.setattr(components, "staged", lambda df, name: rounds.append(name) or staged(df, name))
